@@ -29,7 +29,7 @@ def _norm(v):
         v = seq
     if v is None or (not isinstance(v, str) and pd.isna(v)):
         return None
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
+    if isinstance(v, (pd.Timestamp, dt.datetime, dt.date)):
         return pd.Timestamp(v).to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "item"):
         return v.item()
