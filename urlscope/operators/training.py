@@ -21,6 +21,8 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from urlscope.session import spread
+
 SEED = 1947
 
 
@@ -36,8 +38,13 @@ class Family:
 
 def families(label: str = "label") -> dict[str, Family]:
     """The four families with their default search grids."""
-    rf = RandomForestClassifier(labelCol=label, featuresCol="features", seed=SEED, impurity="gini", maxBins=32)
-    dt = DecisionTreeClassifier(labelCol=label, featuresCol="features", seed=SEED, impurity="gini", maxBins=32)
+    # cacheNodeIds keeps each row's tree node between levels (checkpointed to
+    # the shared folder) instead of re-routing rows from the root; a larger
+    # memory budget splits more nodes per pass. Neither changes the model.
+    rf = RandomForestClassifier(labelCol=label, featuresCol="features", seed=SEED, impurity="gini", maxBins=32,
+                                cacheNodeIds=True, maxMemoryInMB=1024)
+    dt = DecisionTreeClassifier(labelCol=label, featuresCol="features", seed=SEED, impurity="gini", maxBins=32,
+                                cacheNodeIds=True, maxMemoryInMB=1024)
     nb = NaiveBayes(labelCol=label, featuresCol="features", modelType="multinomial")
     svm = LinearSVC(labelCol=label, featuresCol="features", standardization=True, fitIntercept=True)
     return {
@@ -83,6 +90,7 @@ def tune(train: DataFrame, inputs: list[str], family: Family, fold_col: str = "f
     disk) and released afterwards.
     """
     assembled = assembler(inputs).transform(train).select("features", family.estimator.getLabelCol(), fold_col)
+    assembled = spread(assembled)
     assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         maps = _param_maps(family)
@@ -102,7 +110,7 @@ def tune(train: DataFrame, inputs: list[str], family: Family, fold_col: str = "f
 
 def fit_fixed(train: DataFrame, inputs: list[str], estimator) -> PipelineModel:
     """Fit one pipeline (assembler + ``estimator``) without a search."""
-    return Pipeline(stages=[assembler(inputs), estimator]).fit(train)
+    return Pipeline(stages=[assembler(inputs), estimator]).fit(spread(train))
 
 
 def score_rows(model: PipelineModel, df: DataFrame, keep: list[str], score_kind: str | None = None) -> DataFrame:

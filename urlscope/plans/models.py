@@ -10,6 +10,7 @@ failed page fetch); repeats count as often as they occur. Rows are split
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from urlscope.operators import evaluation as ev
 from urlscope.operators import splits, training
 from urlscope.plans.maintenance import input_tag
 from urlscope.plans.preparation import SEED, SPLIT_KEY, usable
-from urlscope.session import work_path
+from urlscope.session import spread, work_path
 from urlscope.sources.tables import url_records
 
 INPUTS = S.MODEL_INPUTS
@@ -125,17 +126,28 @@ FROM ({CROSS_VALIDATE_BAYES_SQL})
 """
 
 
+def tune_all(train: DataFrame) -> dict[str, training.Tuned]:
+    """Run the four searches concurrently on the same (persisted) training rows.
+
+    Each search is a series of small Spark jobs; submitting the four from
+    separate driver threads lets their tasks share the executors instead of
+    leaving cores idle between one family's jobs.
+    """
+    fams = training.families()
+    with ThreadPoolExecutor(max_workers=len(fams)) as pool:
+        futures = {name: pool.submit(training.tune, train, INPUTS, fam) for name, fam in fams.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def tuned_params(spark: SparkSession, base_dir: str) -> DataFrame:
     """The winning settings of the four cross-validated searches."""
     train, _ = _train_test(spark, base_dir)
     train = train.persist()
-    rows = []
     try:
-        for name, fam in training.families().items():
-            tuned = training.tune(train, INPUTS, fam)
-            rows += [(name, p, float(v)) for p, v in tuned.best.items()]
+        tuned = tune_all(train)
     finally:
         train.unpersist()
+    rows = [(name, p, float(v)) for name, t in tuned.items() for p, v in t.best.items()]
     return spark.createDataFrame(rows, "model string, param string, value double")
 
 
@@ -172,8 +184,8 @@ def train_and_compare(spark: SparkSession, records: DataFrame, out_dir: str) ->
     try:
         train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
         scored, params, models, importances = [], [], {}, []
-        for name, fam in training.families().items():
-            tuned = training.tune(train, INPUTS, fam)
+        for name, tuned in tune_all(train).items():
+            fam = tuned.family
             models[name] = tuned.model
             params += [(name, p, float(v)) for p, v in tuned.best.items()]
             preds = training.score_rows(tuned.model, test, ["label"], fam.score)
@@ -224,7 +236,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def score_records(model_path: str, records: DataFrame, keep: list[str]) -> DataFrame:
     """Score the usable rows of ``records`` with the saved model at ``model_path``."""
     model = training.load(model_path)
-    return training.score_rows(model, usable(records), keep, training.score_kind_of(model))
+    return training.score_rows(model, spread(usable(records)), keep, training.score_kind_of(model))
 
 
 def score_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -58,3 +58,17 @@ def local_session(app_name: str = "urlscope", cores: int | None = None) -> Spark
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Repartition ``df`` round-robin when it has fewer partitions than the cluster has cores.
+
+    Large inputs already arrive in many splits and pass through untouched; a
+    small input stored as a single block (one Parquet row group) would
+    otherwise put all CPU-heavy work (regular expressions, model fitting) on
+    one task.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
