@@ -146,3 +146,23 @@ def pr_curve(scored: DataFrame, positive: int, model: str = "model", label: str
                   .select(model, F.col("t").alias("threshold"), flagged.cast("bigint").alias("n_flagged"),
                           (hits / flagged).alias("precision"),
                           F.when(F.col("_P") > 0, hits / F.col("_P")).alias("recall")))
+
+
+def accuracy(scored: DataFrame, model: str = "model") -> DataFrame:
+    """``(model, accuracy)``: correct rows over all rows."""
+    return classification_metrics(scored, model).select(model, "accuracy")
+
+
+def weighted_precision(scored: DataFrame, model: str = "model") -> DataFrame:
+    """``(model, precision)``: class precision weighted by true class share."""
+    return classification_metrics(scored, model).select(model, "precision")
+
+
+def weighted_recall(scored: DataFrame, model: str = "model") -> DataFrame:
+    """``(model, recall)``: class recall weighted by true class share (equals accuracy)."""
+    return classification_metrics(scored, model).select(model, "recall")
+
+
+def weighted_f1(scored: DataFrame, model: str = "model") -> DataFrame:
+    """``(model, f1)``: class F1 weighted by true class share."""
+    return classification_metrics(scored, model).select(model, "f1")

@@ -8,7 +8,8 @@ the assignment is the same on any cluster layout.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer, StringIndexerModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +61,21 @@ def fit_category_index(train: DataFrame, col: str, output: str) -> StringIndexer
                          handleInvalid="keep").fit(train)
 
 
+def encode_categoricals(train: DataFrame, cols: list[str]) -> PipelineModel:
+    """Fit an index and a one-hot vector (``<col>_index``, ``<col>_onehot``) per categorical column.
+
+    Fitted on training rows only; unseen categories and NULL get the extra
+    index and an all-zero one-hot vector, so test rows never fail.
+    """
+    stages = []
+    for c in cols:
+        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_index", stringOrderType="frequencyDesc",
+                                    handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCol=f"{c}_index", outputCol=f"{c}_onehot", handleInvalid="keep",
+                                    dropLast=True))
+    return Pipeline(stages=stages).fit(train)
+
+
 def encode_tld(spark: SparkSession, base_dir: str) -> DataFrame:
     """Category index of the cleaned TLD, fitted on training rows; one row per TLD seen anywhere."""
     df = url_records(spark, base_dir).select(clean_tld("TLD").alias("tld"),
