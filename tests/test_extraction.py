@@ -73,3 +73,27 @@ def test_page_flags(spark):
     assert (r.has_social, r.has_copyright) == (1, 1)
     e = rows[2]
     assert e.title is None and e.has_title == 0 and e.has_copyright == 0 and e.has_social == 0
+
+
+def test_url_and_title_scores(spark):
+    from pyspark.sql import functions as F
+
+    from urlscope.functions import scores
+    df = spark.createDataFrame([("https://www.paypal.com/", "www.paypal.com", "PayPal: Log in"),
+                                ("http://ab12--x.io/a", "ab12--x.io", None)], "u string, host string, title string")
+    counts = scores.char_counts(df, "u")
+    rows = df.withColumn("_c", counts).select(
+        scores.url_similarity_index(F.col("u"), F.col("host")).alias("sim"),
+        scores.char_continuation_rate(F.col("u")).alias("ccr"),
+        scores.url_char_prob(F.col("u"), F.col("_c")).alias("prob"),
+        scores.domain_title_match(F.col("host"), F.col("title")).alias("dtm"),
+        scores.url_title_match(F.col("u"), F.col("title")).alias("utm")).collect()
+    a, b = rows
+    assert a.sim == 100.0 and a.dtm == 100.0 and abs(a.utm - 100 / 3) < 1e-9  # only "paypal" is in the URL
+    assert b.dtm == 0.0 and b.utm == 0.0
+    # "http://ab12--x.io/a": letters run 4 ("http"), digits run 2, other run 3 ("://") over 19 characters
+    assert b.ccr == (4 + 2 + 3) / 19
+    text = "https://www.paypal.com/" + "http://ab12--x.io/a"
+    freq = {c: text.count(c) / len(text) for c in set(text)}
+    u = "http://ab12--x.io/a"
+    assert abs(b.prob - sum(freq[c] for c in u) / len(u)) < 1e-12
