@@ -18,5 +18,5 @@ def key_hash(salt: str, key: Column | str) -> Column:
 
 
 def duckdb_key_hash(salt: str, key_sql: str) -> str:
-    """The same hash as a DuckDB expression, for reference queries."""
+    """The same hash as a DuckDB expression, for statements that check Spark results."""
     return f"('0x' || substr(md5('{salt}:' || ({key_sql})::VARCHAR), 1, 8))::BIGINT"

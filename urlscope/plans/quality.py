@@ -161,9 +161,9 @@ FROM (SELECT DISTINCT FILENAME, label FROM url_records) GROUP BY label
 
 
 def tld_prob_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per cleaned TLD: captures, whether the TLD is in the reference list, and probability mismatches.
+    """Per cleaned TLD: captures, whether the TLD is in the TLD list, and probability mismatches.
 
-    The reference list has one row per TLD in existence, so it is joined to
+    The TLD list has one row per TLD in existence, so it is joined to
     the per-capture rows as a small side; Spark broadcasts it when its
     measured size is under the broadcast threshold and shuffles otherwise.
     """
