@@ -34,6 +34,9 @@ class Family:
     estimator: object
     grid: list[tuple[str, object, list]]  # (reported name, Param, values)
     score: str  # "probability" or "margin"
+    # Tree growing is CPU-bound and gains from more partitions; iterative
+    # solvers run one aggregation job per step and only gain latency from them.
+    cpu_bound: bool = False
 
 
 def families(label: str = "label") -> dict[str, Family]:
@@ -49,10 +52,11 @@ def families(label: str = "label") -> dict[str, Family]:
     svm = LinearSVC(labelCol=label, featuresCol="features", standardization=True, fitIntercept=True)
     return {
         "random_forest": Family("random_forest", rf, [("n_trees", rf.numTrees, [50, 100]),
-                                                      ("max_depth", rf.maxDepth, [5, 10])], "probability"),
+                                                      ("max_depth", rf.maxDepth, [5, 10])], "probability",
+                                 cpu_bound=True),
         "decision_tree": Family("decision_tree", dt, [("max_depth", dt.maxDepth, [5, 10]),
                                                       ("min_rows_per_node", dt.minInstancesPerNode, [1, 5])],
-                                "probability"),
+                                "probability", cpu_bound=True),
         "naive_bayes": Family("naive_bayes", nb, [("smoothing", nb.smoothing, [0.5, 1.0, 2.0])], "probability"),
         "linear_svm": Family("linear_svm", svm, [("max_iterations", svm.maxIter, [50, 100]),
                                                  ("regularisation", svm.regParam, [0.01, 0.1])], "margin"),
@@ -90,7 +94,8 @@ def tune(train: DataFrame, inputs: list[str], family: Family, fold_col: str = "f
     disk) and released afterwards.
     """
     assembled = assembler(inputs).transform(train).select("features", family.estimator.getLabelCol(), fold_col)
-    assembled = spread(assembled)
+    if family.cpu_bound:
+        assembled = spread(assembled)
     assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         maps = _param_maps(family)
@@ -110,7 +115,7 @@ def tune(train: DataFrame, inputs: list[str], family: Family, fold_col: str = "f
 
 def fit_fixed(train: DataFrame, inputs: list[str], estimator) -> PipelineModel:
     """Fit one pipeline (assembler + ``estimator``) without a search."""
-    return Pipeline(stages=[assembler(inputs), estimator]).fit(spread(train))
+    return Pipeline(stages=[assembler(inputs), estimator]).fit(train)
 
 
 def score_rows(model: PipelineModel, df: DataFrame, keep: list[str], score_kind: str | None = None) -> DataFrame:

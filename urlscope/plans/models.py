@@ -176,7 +176,8 @@ def train_and_compare(spark: SparkSession, records: DataFrame, out_dir: str) ->
     """Tune the four families, score held-out rows, rank by weighted F1 and save the winner.
 
     Writes under ``out_dir``: ``model`` (the rank-1 pipeline), ``leaderboard``,
-    ``confusion``, ``params`` and ``importances``. Returns the leaderboard as
+    ``confusion``, ``params``, ``importances`` and ``test_scores`` (every
+    family's held-out predictions). Returns the leaderboard as
     written. Rows are narrowed to the inputs before the split and the
     training rows are persisted once for all four searches.
     """
@@ -196,6 +197,7 @@ def train_and_compare(spark: SparkSession, records: DataFrame, out_dir: str) ->
         for s in scored[1:]:
             all_scored = all_scored.unionByName(s)
         all_scored = all_scored.persist()
+        all_scored.write.mode("overwrite").parquet(f"{out_dir}/test_scores")
         board = ev.leaderboard(ev.classification_metrics(all_scored), S.MODEL_FAMILIES)
         board.write.mode("overwrite").parquet(f"{out_dir}/leaderboard")
         ev.confusion_matrix(all_scored).write.mode("overwrite").parquet(f"{out_dir}/confusion")
@@ -220,7 +222,7 @@ def saved_model_path(spark: SparkSession, base_dir: str) -> str:
     """The winner saved by the training job for this input, training it first if absent."""
     out = job_dir(spark, base_dir)
     path = f"{out}/model"
-    if not _exists(spark, f"{path}/metadata"):
+    if not (_exists(spark, f"{path}/metadata") and _exists(spark, f"{out}/test_scores/_SUCCESS")):
         train_and_compare(spark, url_records(spark, base_dir), out)
     return path
 
@@ -248,6 +250,17 @@ def score_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def model_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ROC AUC of each tuned family on the held-out rows, phishing (label 0) as the positive class.
+
+    Reads the held-out predictions the training job wrote (running the job
+    first if this input has none), so nothing is retrained.
+    """
+    saved_model_path(spark, base_dir)
+    scored = spark.read.parquet(f"{job_dir(spark, base_dir)}/test_scores")
+    return ev.roc_auc(scored, positive=S.PHISHING)
+
+
 def model_metrics_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily accuracy of the saved winner over usable records, by capture day."""
     path = saved_model_path(spark, base_dir)

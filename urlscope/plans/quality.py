@@ -163,19 +163,20 @@ FROM (SELECT DISTINCT FILENAME, label FROM url_records) GROUP BY label
 def tld_prob_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per cleaned TLD: captures, whether the TLD is in the TLD list, and probability mismatches.
 
-    The TLD list has one row per TLD in existence, so it is joined to
-    the per-capture rows as a small side; Spark broadcasts it when its
-    measured size is under the broadcast threshold and shuffles otherwise.
+    Captures are first counted per (TLD, stored probability) - a partial
+    aggregation, so a dominant TLD costs one row per task - and only those
+    counts meet the TLD list, which keeps the join small whatever the skew.
     """
     caps = captures(url_records(spark, base_dir), ["FILENAME", "TLD", "TLDLegitimateProb"])
-    caps = caps.select(clean_tld("TLD").alias("tld"), "TLDLegitimateProb").where(F.col("tld").isNotNull())
+    per_prob = (caps.select(clean_tld("TLD").alias("tld"), "TLDLegitimateProb").where(F.col("tld").isNotNull())
+                    .groupBy("tld", "TLDLegitimateProb").agg(F.count(F.lit(1)).alias("n")))
     ref = read_table(spark, base_dir, "tld_reference").select("tld", "legit_prob", F.lit(1).alias("_known"))
-    joined = caps.join(ref, "tld", "left")
+    joined = per_prob.join(ref, "tld", "left")
     mismatch = (F.col("_known").isNull() | F.col("TLDLegitimateProb").isNull()
                 | (F.abs(F.col("TLDLegitimateProb") - F.col("legit_prob")) > 1e-9))
     return (joined.groupBy("tld")
-                  .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.max("_known"), F.lit(0)).cast("int").alias("known"),
-                       F.count_if(mismatch).alias("n_mismatch")))
+                  .agg(F.sum("n").alias("n"), F.coalesce(F.max("_known"), F.lit(0)).cast("int").alias("known"),
+                       F.coalesce(F.sum(F.when(mismatch, F.col("n"))), F.lit(0)).cast("bigint").alias("n_mismatch")))
 
 
 TLD_PROB_CHECK_SQL = r"""
