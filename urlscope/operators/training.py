@@ -2,13 +2,14 @@
 
 Every model is a ``PipelineModel`` of a ``VectorAssembler`` (the inputs in a
 fixed order) and one classifier, so a saved model scores raw tables without
-any other preparation. Tuning is ``CrossValidator`` over caller-supplied
-folds (``foldCol``): fold membership comes from a key hash, not from random
-sampling, so a search gives the same result on any cluster layout.
+any other preparation. Tuning is k-fold cross-validation over caller-given
+folds: fold membership comes from a key hash, not from random sampling, so a
+search gives the same result on any cluster layout.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -17,7 +18,7 @@ from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, NaiveBa
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,31 +87,44 @@ class Tuned:
 
 
 def tune(train: DataFrame, inputs: list[str], family: Family, fold_col: str = "fold", folds: int = 3,
-         parallelism: int = 4) -> Tuned:
+         parallelism: int = 12) -> Tuned:
     """Cross-validate ``family`` over its grid by accuracy, then refit the best on all of ``train``.
 
     ``train`` needs the ``inputs``, the label and ``fold_col`` (0 .. folds-1).
-    The assembled training rows are persisted for the search (memory, then
-    disk) and released afterwards.
+    This is k-fold cross-validation with caller-given folds, as
+    ``CrossValidator(foldCol=...)`` does it - fit on the rows outside fold f,
+    score accuracy on fold f, average over folds, keep the first best setting -
+    except that every (fold, setting) fit is submitted at once from its own
+    driver thread instead of one fold after another. Iterative solvers run one
+    small Spark job per step, so running the fits side by side keeps the
+    executors busy. The assembled rows are persisted for the search and
+    released afterwards.
     """
-    assembled = assembler(inputs).transform(train).select("features", family.estimator.getLabelCol(), fold_col)
+    label = family.estimator.getLabelCol()
+    assembled = assembler(inputs).transform(train).select("features", label, fold_col)
     if family.cpu_bound:
         assembled = spread(assembled)
     assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         maps = _param_maps(family)
-        evaluator = MulticlassClassificationEvaluator(labelCol=family.estimator.getLabelCol(),
-                                                      predictionCol="prediction", metricName="accuracy")
-        cv = CrossValidator(estimator=family.estimator, estimatorParamMaps=maps, evaluator=evaluator,
-                            numFolds=folds, foldCol=fold_col, seed=SEED, parallelism=min(parallelism, len(maps)))
-        fitted = cv.fit(assembled)
+        evaluator = MulticlassClassificationEvaluator(labelCol=label, predictionCol="prediction",
+                                                      metricName="accuracy")
+
+        def fold_accuracy(fold: int, params: dict) -> float:
+            fitted = family.estimator.fit(assembled.where(F.col(fold_col) != fold), params)
+            return evaluator.evaluate(fitted.transform(assembled.where(F.col(fold_col) == fold)))
+
+        jobs = [(f, i) for f in range(folds) for i in range(len(maps))]
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
+            results = dict(zip(jobs, pool.map(lambda job: fold_accuracy(job[0], maps[job[1]]), jobs)))
+        means = [sum(results[(f, i)] for f in range(folds)) / folds for i in range(len(maps))]
+        best = max(range(len(maps)), key=lambda i: (means[i], -i))
+        refit = family.estimator.fit(assembled, maps[best])
     finally:
         assembled.unpersist()
     names = {p.name: n for n, p, _ in family.grid}
-    scores = [({names[p.name]: float(v) for p, v in m.items()}, float(a)) for m, a in zip(maps, fitted.avgMetrics)]
-    best = max(range(len(scores)), key=lambda i: (scores[i][1], -i))
-    model = PipelineModel(stages=[assembler(inputs), fitted.bestModel])
-    return Tuned(family, model, scores[best][0], scores)
+    scores = [({names[p.name]: float(v) for p, v in m.items()}, float(a)) for m, a in zip(maps, means)]
+    return Tuned(family, PipelineModel(stages=[assembler(inputs), refit]), scores[best][0], scores)
 
 
 def fit_fixed(train: DataFrame, inputs: list[str], estimator) -> PipelineModel:
