@@ -21,7 +21,7 @@ from urlscope.operators import evaluation as ev
 from urlscope.operators import splits, training
 from urlscope.plans.maintenance import input_tag
 from urlscope.plans.preparation import SEED, SPLIT_KEY, usable
-from urlscope.session import spread, work_path
+from urlscope.session import small_frame, spread, work_path
 from urlscope.sources.tables import url_records
 
 INPUTS = S.MODEL_INPUTS
@@ -109,7 +109,7 @@ def cross_validate_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
     train, _ = _train_test(spark, base_dir)
     tuned = training.tune(train, INPUTS, training.families()["naive_bayes"])
     rows = [(s["smoothing"], acc) for s, acc in tuned.scores]
-    df = spark.createDataFrame(rows, "smoothing double, mean_accuracy double")
+    df = small_frame(spark, rows, "smoothing double, mean_accuracy double")
     best = Window.orderBy(F.col("mean_accuracy").desc(), F.col("smoothing").asc())
     return df.select("smoothing", "mean_accuracy", (F.row_number().over(best) == 1).cast("int").alias("is_best"))
 
@@ -148,7 +148,7 @@ def tuned_params(spark: SparkSession, base_dir: str) -> DataFrame:
     finally:
         train.unpersist()
     rows = [(name, p, float(v)) for name, t in tuned.items() for p, v in t.best.items()]
-    return spark.createDataFrame(rows, "model string, param string, value double")
+    return small_frame(spark, rows, "model string, param string, value double")
 
 
 def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def importance_table(spark: SparkSession, pairs: list[tuple[str, float]]) -> DataFrame:
-    df = spark.createDataFrame(pairs, "feature string, importance double")
+    df = small_frame(spark, pairs, "feature string, importance double")
     rank = F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("feature").asc()))
     return df.select(rank.cast("int").alias("rank"), "feature", "importance")
 
@@ -202,7 +202,7 @@ def train_and_compare(spark: SparkSession, records: DataFrame, out_dir: str) ->
         board.write.mode("overwrite").parquet(f"{out_dir}/leaderboard")
         ev.confusion_matrix(all_scored).write.mode("overwrite").parquet(f"{out_dir}/confusion")
         all_scored.unpersist()
-        spark.createDataFrame(params, "model string, param string, value double") \
+        small_frame(spark, params, "model string, param string, value double") \
              .write.mode("overwrite").parquet(f"{out_dir}/params")
         importance_table(spark, importances).write.mode("overwrite").parquet(f"{out_dir}/importances")
         board = spark.read.parquet(f"{out_dir}/leaderboard")

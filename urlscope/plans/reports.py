@@ -3,6 +3,8 @@ the daily scoring of a newly landed feed."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +31,14 @@ def write_eda_report(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
 
     Each table replaces its earlier version. The records are read once per
     table from the columnar source, which prunes them to the columns that
-    table needs.
+    table needs. The tables are independent, so their writes are submitted
+    from a few driver threads and their (small) jobs share the executors.
     """
-    for name in EDA_TABLES:
+    def write(name: str) -> None:
         getattr(eda, name)(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write, EDA_TABLES))
     summary = profile.dataset_summary(url_records(spark, base_dir))
     summary.write.mode("overwrite").parquet(f"{out_dir}/dataset_summary")
     return spark.read.parquet(f"{out_dir}/dataset_summary")

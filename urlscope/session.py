@@ -7,6 +7,8 @@ import os
 import tempfile
 import uuid
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -72,3 +74,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
+
+
+def small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame of a few driver-side result rows (column statistics, settings).
+
+    The rows travel to the JVM as one Arrow batch (with Arrow enabled, as in
+    :func:`local_session`), so no Python worker is started for them.
+    ``schema`` is a DDL string such as ``"name string, value double"``.
+    """
+    names = [f.strip().split(" ", 1)[0] for f in schema.split(",")]
+    return spark.createDataFrame(pd.DataFrame(list(rows), columns=names), schema)
