@@ -26,3 +26,19 @@ def test_matches_duckdb(spark, request, which, name):
     got = getattr(eda, name)(spark, base)
     expected = duck(base, getattr(eda, name.upper() + "_SQL"))
     assert_same(got, expected)
+
+
+def test_keyed_summary_equals_whole_row_summary(spark, odd):
+    from urlscope.operators import profile
+    from urlscope.sources.tables import url_records
+    df = url_records(spark, odd)
+    assert profile.dataset_summary(df).collect() == profile.dataset_summary(df, key="FILENAME").collect()
+    assert profile.duplicate_count(df).collect() == profile.duplicate_count(df, key="FILENAME").collect()
+
+
+def test_golden_profile(spark):
+    from urlscope.operators import profile
+    df = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("b", None), ("b", None), (None, float("nan"))],
+                               "k string, x double")
+    row = profile.dataset_summary(df).collect()[0]
+    assert (row.n_rows, row.n_columns, row.n_missing, row.n_duplicates) == (5, 2, 3, 2)

@@ -60,9 +60,14 @@ def distinct_records(spark: SparkSession, base_dir: str) -> DataFrame:
 DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM url_records"
 
 
+# Rows of the records table that share a FILENAME are copies of one capture,
+# so whole-row duplicates can be counted from distinct FILENAMEs.
+RECORD_KEY = "FILENAME"
+
+
 def duplicate_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Surplus copies of repeated rows."""
-    return profile.duplicate_count(url_records(spark, base_dir))
+    """Surplus copies of repeated rows (rows minus distinct rows)."""
+    return profile.duplicate_count(url_records(spark, base_dir), key=RECORD_KEY)
 
 
 DUPLICATE_COUNT_SQL = """
@@ -73,7 +78,7 @@ FROM url_records
 
 def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-row health report: rows, columns, missing cells, duplicate rows."""
-    return profile.dataset_summary(url_records(spark, base_dir))
+    return profile.dataset_summary(url_records(spark, base_dir), key=RECORD_KEY)
 
 
 DATASET_SUMMARY_SQL = f"""

@@ -39,7 +39,7 @@ def write_eda_report(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(write, EDA_TABLES))
-    summary = profile.dataset_summary(url_records(spark, base_dir))
+    summary = profile.dataset_summary(url_records(spark, base_dir), key=eda.RECORD_KEY)
     summary.write.mode("overwrite").parquet(f"{out_dir}/dataset_summary")
     return spark.read.parquet(f"{out_dir}/dataset_summary")
 
