@@ -6,14 +6,12 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from urlscope.operators import profile
 from urlscope.plans import eda, models
 from urlscope.plans.feeds import parsed_feed, write_feed
 from urlscope.plans.maintenance import input_tag
 from urlscope.session import work_path
-from urlscope.sources import feed_csv
 from urlscope.sources.tables import url_records
 
 # The tables the exploratory job writes next to its health summary.
