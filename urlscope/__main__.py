@@ -31,7 +31,8 @@ def available() -> dict:
             sig = inspect.signature(fn)
             params = list(sig.parameters)
             returns_frame = sig.return_annotation in ("DataFrame", "pyspark.sql.DataFrame")
-            if params[:2] == ["spark", "base_dir"] and len(params) <= 3 and returns_frame:
+            extra_have_defaults = all(sig.parameters[p].default is not inspect.Parameter.empty for p in params[2:])
+            if params[:2] == ["spark", "base_dir"] and extra_have_defaults and returns_frame:
                 out[name] = fn
     return out
 
