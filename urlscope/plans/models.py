@@ -261,6 +261,17 @@ def model_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.roc_auc(scored, positive=S.PHISHING)
 
 
+def model_pr_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precision and recall of flagging phishing at every distinct score of each tuned family, on held-out rows.
+
+    Like :func:`model_roc_auc` it reads the held-out predictions of the
+    training job; the curve is where an operating threshold is chosen.
+    """
+    saved_model_path(spark, base_dir)
+    scored = spark.read.parquet(f"{job_dir(spark, base_dir)}/test_scores")
+    return ev.pr_curve(scored, positive=S.PHISHING)
+
+
 def model_metrics_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily accuracy of the saved winner over usable records, by capture day."""
     path = saved_model_path(spark, base_dir)

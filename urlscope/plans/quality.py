@@ -138,6 +138,27 @@ FROM (SELECT DISTINCT FILENAME, captured_at, ingested_at FROM url_records) GROUP
 """
 
 
+def tld_drift_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily captures and phishing rate per cleaned TLD, to spot TLDs that turn risky over time.
+
+    One row per capture day and cleaned TLD (trimmed, lower case; NULL TLD
+    left out): n captures (distinct FILENAMEs), n_phishing and phishing_rate.
+    """
+    caps = captures(url_records(spark, base_dir), ["FILENAME", "TLD", "label", "captured_at"])
+    rows = caps.select(_day("captured_at").alias("capture_day"), clean_tld("TLD").alias("tld"), "label")
+    return (rows.where(F.col("tld").isNotNull()).groupBy("capture_day", "tld")
+                .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == S.PHISHING).alias("n_phishing"))
+                .withColumn("phishing_rate", F.col("n_phishing") / F.col("n")))
+
+
+TLD_DRIFT_BY_DAY_SQL = r"""
+SELECT captured_at::DATE AS capture_day, lower(regexp_replace(TLD, '^\s+|\s+$', '', 'g')) AS tld, count(*) AS n,
+       count(*) FILTER (WHERE label = 0) AS n_phishing, count(*) FILTER (WHERE label = 0) / count(*) AS phishing_rate
+FROM (SELECT DISTINCT FILENAME, TLD, label, captured_at FROM url_records)
+WHERE TLD IS NOT NULL GROUP BY ALL
+"""
+
+
 def page_coverage_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of captures per label that have at least one usable (HTTP 200, with HTML) fetch."""
     caps = captures(url_records(spark, base_dir), ["FILENAME", "label"])
