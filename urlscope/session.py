@@ -20,14 +20,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is the folder the cluster names in ``spark.checkpoint.dir``. When that
-    setting is absent (a laptop or a test), a fresh local folder is created and
-    registered as the checkpoint folder so that later calls agree on it.
+    setting is absent and Spark runs on this machine (a laptop or a test), a
+    fresh local folder is created and registered as the checkpoint folder so
+    that later calls agree on it. On a cluster the setting is required, since
+    executors cannot share a machine-local folder.
     """
     path = spark.conf.get(_CHECKPOINT_KEY, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if path:
         return path.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     path = tempfile.mkdtemp(prefix="urlscope-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", path)
     spark.conf.set(_CHECKPOINT_KEY, path)
