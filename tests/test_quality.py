@@ -10,7 +10,7 @@ from urlscope.plans import maintenance, quality
 from urlscope.sources.tables import read_table, url_records
 
 QUALITY = ["range_violations", "label_conflicts", "daily_label_share", "late_ingest_report",
-           "page_coverage_by_label", "tld_prob_check", "latest_capture_per_url", "tld_drift_by_day"]
+           "page_coverage_by_label", "tld_prob_check", "latest_capture_per_url", "tld_drift_by_day", "feature_drift_by_day"]
 
 
 @pytest.mark.parametrize("name", QUALITY)

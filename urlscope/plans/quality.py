@@ -159,6 +159,31 @@ WHERE TLD IS NOT NULL GROUP BY ALL
 """
 
 
+def feature_drift_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily mean of each model input per label, to see which inputs drift before accuracy drops.
+
+    One row per capture day, label and input: n (captures with a non-NULL
+    value) and mean. Captures are counted once; the inputs are unpivoted
+    into one long projection and averaged in a single partial aggregation.
+    """
+    caps = captures(url_records(spark, base_dir), ["FILENAME", "label", "captured_at", *S.MODEL_INPUTS])
+    cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+                      for c in S.MODEL_INPUTS])
+    long = (caps.select(_day("captured_at").alias("capture_day"), "label", F.inline(cells))
+                .where(F.col("value").isNotNull()))
+    return long.groupBy("capture_day", "label", "feature").agg(F.count(F.lit(1)).alias("n"),
+                                                               F.avg("value").alias("mean"))
+
+
+FEATURE_DRIFT_BY_DAY_SQL = f"""
+SELECT captured_at::DATE AS capture_day, label, feature, count(value) AS n, avg(value) AS mean
+FROM (UNPIVOT (SELECT DISTINCT FILENAME, label, captured_at,
+                      {", ".join(f"{c}::DOUBLE AS {c}" for c in S.MODEL_INPUTS)} FROM url_records)
+      ON {", ".join(S.MODEL_INPUTS)} INTO NAME feature VALUE value)
+GROUP BY ALL
+"""
+
+
 def page_coverage_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of captures per label that have at least one usable (HTTP 200, with HTML) fetch."""
     caps = captures(url_records(spark, base_dir), ["FILENAME", "label"])
