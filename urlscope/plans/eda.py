@@ -180,6 +180,7 @@ FROM url_records GROUP BY lower(Domain) HAVING count(*) >= 20
 
 
 def label_counts_by_subdomains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per subdomain count and label, for the combinations that occur."""
     return frequencies.label_counts(url_records(spark, base_dir), "NoOfSubDomain")
 
 
@@ -187,6 +188,7 @@ LABEL_COUNTS_BY_SUBDOMAINS_SQL = "SELECT NoOfSubDomain, label, count(*) AS n FRO
 
 
 def label_proportions_subdomains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each label within each subdomain count."""
     return frequencies.label_proportions(url_records(spark, base_dir), "NoOfSubDomain")
 
 
@@ -198,6 +200,7 @@ FROM url_records WHERE NoOfSubDomain IS NOT NULL GROUP BY NoOfSubDomain, label
 
 
 def pivot_proportions_subdomains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label shares per subdomain count as columns label_0 and label_1 (NULL when absent)."""
     return frequencies.pivot_proportions(url_records(spark, base_dir), "NoOfSubDomain", labels=(0, 1))
 
 
@@ -220,6 +223,7 @@ LEFT JOIN c ON c.{key} = k.{key} AND c.label IS NOT DISTINCT FROM l.label
 
 
 def dense_proportions_subdomains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label shares per subdomain count over every observed value and label, absent as 0."""
     return frequencies.dense_proportions(url_records(spark, base_dir), "NoOfSubDomain")
 
 
@@ -227,6 +231,7 @@ DENSE_PROPORTIONS_SUBDOMAINS_SQL = f"SELECT NoOfSubDomain, label, proportion FRO
 
 
 def stacked_shares_subdomains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cumulative label shares per subdomain count: the bounds of each stacked bar segment."""
     return frequencies.stacked_shares(url_records(spark, base_dir), "NoOfSubDomain")
 
 
@@ -286,6 +291,7 @@ CORRELATION_MODEL_INPUTS_SQL = _corr_sql(S.MODEL_INPUTS)
 
 
 def corr_url_characteristics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairwise Pearson matrix of the ten URL-characteristic columns."""
     return correlation.correlation_matrix(url_records(spark, base_dir), S.URL_CHARACTERISTICS)
 
 
@@ -293,6 +299,7 @@ CORR_URL_CHARACTERISTICS_SQL = _corr_sql(S.URL_CHARACTERISTICS)
 
 
 def corr_legitimacy_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairwise Pearson matrix of the ten legitimacy-indicator columns."""
     return correlation.correlation_matrix(url_records(spark, base_dir), S.LEGITIMACY_INDICATORS)
 
 
@@ -300,6 +307,7 @@ CORR_LEGITIMACY_INDICATORS_SQL = _corr_sql(S.LEGITIMACY_INDICATORS)
 
 
 def corr_page_content(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairwise Pearson matrix of the eight page-content columns."""
     return correlation.correlation_matrix(url_records(spark, base_dir), S.PAGE_CONTENT)
 
 
@@ -307,6 +315,7 @@ CORR_PAGE_CONTENT_SQL = _corr_sql(S.PAGE_CONTENT)
 
 
 def corr_page_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairwise Pearson matrix of the seventeen page-feature columns."""
     return correlation.correlation_matrix(url_records(spark, base_dir), S.PAGE_FEATURES)
 
 
