@@ -23,7 +23,7 @@ LAZY = [
     (evaluation, ["rule_classification_metrics", "rule_confusion_matrix", "rule_leaderboard", "roc_auc", "pr_curve"]),
     (preparation, ["train_test_split", "class_balance_by_split", "assemble_model_inputs"]),
     (quality, ["range_violations", "label_conflicts", "daily_label_share", "late_ingest_report",
-               "page_coverage_by_label", "tld_prob_check", "latest_capture_per_url", "tld_drift_by_day"]),
+               "page_coverage_by_label", "tld_prob_check", "latest_capture_per_url", "tld_drift_by_day", "feature_drift_by_day"]),
     (features, ["url_features", "page_counts", "page_flags", "title_match_scores", "url_similarity_scores"]),
 ]
 CASES = [(m, n) for m, names in LAZY for n in names]
