@@ -92,3 +92,22 @@ NAMES = ["rule_classification_metrics", "rule_confusion_matrix", "rule_leaderboa
 def test_rule_queries_match_duckdb(spark, request, which, name):
     base = request.getfixturevalue(which)
     assert_same(getattr(plans, name)(spark, base), duck(base, getattr(plans, name.upper() + "_SQL")))
+
+
+def test_curves_on_margins_across_many_buckets(spark):
+    # Made-up margins: negative, large and tied values spread over thousands of score buckets.
+    import random
+    rnd = random.Random(11)
+    rows = [("svm", rnd.randint(0, 1), rnd.choice([-40.0, -3.25, 0.0, 1e-4, 7.5]) if i % 5 == 0
+             else round(rnd.uniform(-50, 50), 3)) for i in range(400)]
+    df = spark.createDataFrame(rows, "model string, label int, score double")
+    pos = [1 - s for _, lab, s in rows if lab == 0]
+    neg = [1 - s for _, lab, s in rows if lab == 1]
+    want = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
+    assert ev.roc_auc(df, positive=0).collect()[0].auc == pytest.approx(want)
+    for r in ev.pr_curve(df, positive=0).collect():
+        flagged = [lab for _, lab, s in rows if 1 - s >= r.threshold]
+        hits = sum(1 for lab in flagged if lab == 0)
+        assert r.n_flagged == len(flagged)
+        assert r.precision == pytest.approx(hits / len(flagged))
+        assert r.recall == pytest.approx(hits / len(pos))
