@@ -38,6 +38,7 @@ def available() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the named plan, print or write its result."""
     parser = argparse.ArgumentParser(prog="python -m urlscope", description=__doc__.splitlines()[0])
     parser.add_argument("name", nargs="?", help="analysis or job to run")
     parser.add_argument("base_dir", nargs="?", help="folder holding the tables")

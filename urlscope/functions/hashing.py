@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 
 def key_hash(salt: str, key: Column | str) -> Column:
+    """``h(salt, key)``: the first eight hex digits of ``md5(salt:key)`` as a non-negative bigint."""
     key = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(salt + ":"), key.cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")

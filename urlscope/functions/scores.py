@@ -37,6 +37,7 @@ def _longest_run(u: Column, pattern: str) -> Column:
 
 
 def char_continuation_rate(u: Column) -> Column:
+    """Longest letter, digit and other-character runs, summed, over the URL length."""
     total = (_longest_run(u, "[A-Za-z]+") + _longest_run(u, "[0-9]+") + _longest_run(u, "[^A-Za-z0-9]+"))
     return F.when(F.length(u) > 0, total / F.length(u))
 
@@ -48,6 +49,7 @@ def similarity(a: Column, b: Column) -> Column:
 
 
 def url_similarity_index(u: Column, host: Column) -> Column:
+    """100 x edit-distance similarity between the URL without scheme and its bare host."""
     rest = F.regexp_replace(u, r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
     return 100 * similarity(F.lower(F.regexp_replace(rest, "/+$", "")), host)
 
@@ -75,16 +77,19 @@ def domain_label(host: Column) -> Column:
 
 
 def title_words(title: Column) -> Column:
+    """Lower-cased words of two or more letters or digits in a title."""
     return F.filter(F.split(F.lower(title), _WORD_SPLIT), lambda w: F.length(w) >= 2)
 
 
 def domain_title_match(host: Column, title: Column) -> Column:
+    """100 x the best similarity between the domain main label and a title word; 0 without words."""
     label = domain_label(host)
     best = F.array_max(F.transform(title_words(title), lambda w: similarity(w, label)))
     return 100 * F.coalesce(best, F.lit(0.0))
 
 
 def url_title_match(u: Column, title: Column) -> Column:
+    """100 x the share of title words found in the lower-cased URL; 0 without words."""
     words = title_words(title)
     low = F.lower(u)
     hits = F.size(F.filter(words, lambda w: F.instr(low, w) > 0))

@@ -164,4 +164,5 @@ def save(model: PipelineModel, path: str) -> None:
 
 
 def load(path: str) -> PipelineModel:
+    """Read a pipeline model written by :func:`save`."""
     return PipelineModel.load(path)

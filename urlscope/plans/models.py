@@ -159,6 +159,7 @@ def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def importance_table(spark: SparkSession, pairs: list[tuple[str, float]]) -> DataFrame:
+    """``(rank, feature, importance)``: importances ranked descending, ties by feature name."""
     df = small_frame(spark, pairs, "feature string, importance double")
     rank = F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("feature").asc()))
     return df.select(rank.cast("int").alias("rank"), "feature", "importance")

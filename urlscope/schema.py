@@ -77,6 +77,7 @@ _TYPES = {"string": T.StringType(), "int": T.IntegerType(), "double": T.DoubleTy
 
 
 def struct_of(columns: list[tuple[str, str]]) -> T.StructType:
+    """A nullable ``StructType`` from ``(name, type name)`` pairs."""
     return T.StructType([T.StructField(n, _TYPES[t], True) for n, t in columns])
 
 

@@ -20,6 +20,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def url_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The labelled records table of ``base_dir``."""
     return read_table(spark, base_dir, "url_records")
 
 
