@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urlscope.llm import fingerprints, language_profiles, mixing, quality_network, sentencepiece_codec, sharding, warc_archive
+from urlscope.llm import (
+    embedding_dedup,
+    fingerprints,
+    language_profiles,
+    line_alignment,
+    mixing,
+    ngram_join,
+    quality_network,
+    sentencepiece_codec,
+    sharding,
+    warc_archive,
+)
 from urlscope.session import fresh_path
 
 SHARDS = 24
@@ -128,3 +139,19 @@ def encode_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         sha256(F.col("decoded")).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of at least 0.9."""
+    return embedding_dedup.near_duplicates(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Components of documents that share at least 85 % of their distinct four-word shingles."""
+    return ngram_join.similar_groups(documents(spark, base_dir), words=4, percent=85)
+
+
+def drop_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier one has already."""
+    found = line_alignment.remove_repeated_lines(documents(spark, base_dir).select("doc_id", "text"))
+    return found.select("doc_id", "text", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), "removed")

@@ -17,13 +17,14 @@ WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 BLOCK = 1 << 16
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first n powers of a number, from 1."""
     out = np.full(n, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
-UP, DOWN = _powers(BASE, BLOCK), _powers(INVERSE, BLOCK)
+UP, DOWN = powers(BASE, BLOCK), powers(INVERSE, BLOCK)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -42,7 +43,7 @@ def word_hashes(text: str | None) -> np.ndarray:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, np.uint64)
-    up, down = (UP, DOWN) if len(data) <= BLOCK else (_powers(BASE, len(data)), _powers(INVERSE, len(data)))
+    up, down = (UP, DOWN) if len(data) <= BLOCK else (powers(BASE, len(data)), powers(INVERSE, len(data)))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
