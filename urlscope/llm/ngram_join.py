@@ -25,7 +25,7 @@ from urlscope.llm.words import ngram_hashes, word_hashes
 #: Sets that a task holds in a prefix tree.
 CHUNK_SETS = 500
 #: Of a set's first n-grams, this share of the whole is looked at beyond the share that may be missing in a partner.
-SPARE = 0.05
+SPARE = 0.12
 #: N-grams by which a path is followed before its branch is judged again.
 STEP = 48
 

@@ -65,6 +65,9 @@ class Codec:
                 self.rank[piece] = -vocabulary.get_score(i)
             self.pieces.append("" if vocabulary.is_control(i) else piece.replace(SPACE, " "))
         self.pieces[self.unknown_id] = " ⁇ "
+        #: Ids as four bytes each, so that those of a text are joined as fast as strings.
+        self.packed = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
+        self.end = np.int32(self.end_id).tobytes()
         self.byte_ids = {value: i for i, value in self.bytes.items()}
         self.runs = {len(piece) for piece in self.ids if not piece.strip(SPACE)}
         self.halves: dict[str, tuple[str, str]] = {}
@@ -74,6 +77,8 @@ class Codec:
             if (piece.strip(SPACE) or piece == SPACE) and self.halve(piece):
                 self.automaton.add_word(piece, (piece, len(piece) - 1))
         self.automaton.make_automaton()
+        #: Characters that follow one another inside a piece; anywhere else a word can be cut up before encoding.
+        self.inside = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.words = Cache(self.word)
         self.plain = np.full(len(self.pieces), True)
         self.plain[[*self.bytes, self.unknown_id]] = False
@@ -127,20 +132,22 @@ class Codec:
         out.reverse()
         return out
 
-    def piece_ids(self, pieces: list[str]) -> list[int]:
-        """Ids of pieces; a character the vocabulary lacks becomes its UTF-8 bytes."""
+    def piece_ids(self, pieces: list[str]) -> bytes:
+        """Packed ids of pieces; a character the vocabulary lacks becomes its UTF-8 bytes."""
         try:
-            return [self.ids[p] for p in pieces]
+            return b"".join([self.packed[p] for p in pieces])
         except KeyError:
             spelt = ([self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode()] for p in pieces)
-            return list(chain.from_iterable(spelt))
+            return np.array([*chain.from_iterable(spelt)], np.int32).tobytes()
 
-    def word(self, word: str) -> list[int]:
-        """Ids of a word with the space before it."""
+    def word(self, word: str) -> bytes:
+        """Packed ids of a word with the space before it; the same word without its last comma or full stop is used again."""
+        if len(word) > 1 and word[-1] in ",." and word[-2:] not in self.inside:
+            return self.words[word[:-1]] + self.packed[word[-1]]
         return self.piece_ids(self.split(SPACE + word))
 
-    def run(self, n: int) -> list[int]:
-        """Ids of n spaces that no word has taken: the leftmost piece grows for as long as the vocabulary allows."""
+    def run(self, n: int) -> bytes:
+        """Packed ids of n spaces that no word has taken: the leftmost piece grows for as long as the vocabulary allows."""
         done: list[int] = []
         while n:
             size, n = 1, n - 1
@@ -152,28 +159,28 @@ class Codec:
                 else:
                     break
             done.append(size)
-        return [self.ids[SPACE * size] for size in done]
+        return b"".join([self.packed[SPACE * size] for size in done])
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text and the end id; a null text counts as empty."""
         if not text:
-            return np.array([self.end_id], np.int32)
+            return np.frombuffer(self.end, np.int32)
         words = text.replace(SPACE, " ").split(" ")
         if "" not in words:
             parts = map(self.words.__getitem__, words)
         else:
-            parts, spaces, space = [], 0, self.ids[SPACE]
+            parts, spaces, space = [], 0, self.packed[SPACE]
             for word in words:
                 if not word:
                     spaces += 1
                     continue
                 ids = self.words[word]
-                if spaces and ids[0] == space:
-                    spaces, ids = spaces + 1, ids[1:]
+                if spaces and ids.startswith(space):
+                    spaces, ids = spaces + 1, ids[len(space) :]
                 parts += [self.run(spaces), ids]
                 spaces = 0
             parts.append(self.run(spaces))
-        return np.fromiter(chain(chain.from_iterable(parts), (self.end_id,)), np.int32)
+        return np.frombuffer(b"".join([*parts, self.end]), np.int32)
 
     def decode(self, ids: np.ndarray | None) -> str | None:
         """The text of ids: pieces joined, byte ids read as UTF-8, without the space put before the first word."""
@@ -207,33 +214,24 @@ def codec(model: bytes) -> Codec:
     return Codec(model)
 
 
-def encoded(text: Column, model: bytes) -> Column:
-    """Column of ids of whole texts, each ended by the end id. Null and empty texts give the end id alone."""
+def coded(text: Column, model: bytes) -> Column:
+    """Struct column of the ``ids`` of whole texts, each ended by the end id, and the text ``decoded`` from them."""
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, decoded string")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = codec(model)
         for texts in batches:
-            yield pd.Series([own.encode(x) for x in texts], dtype=object)
+            ids = [own.encode(x) for x in texts]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(own.decode, ids), dtype=object)})
 
-    return encode(text)
-
-
-def decoded(ids: Column, model: bytes) -> Column:
-    """Column of the texts that lists of ids stand for; null for null."""
-
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = codec(model)
-        for lists in batches:
-            yield pd.Series([own.decode(x) for x in lists], dtype=object)
-
-    return decode(ids)
+    return code(text)
 
 
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """``docs`` with the columns ``ids`` and ``decoded`` for ``text``; columns of those names are replaced.
 
-    There is no shuffle: each task encodes its own rows, and a task that is lost is simply run again.
+    Null and empty texts give the end id alone, which decodes to an empty text. There is no shuffle: each task encodes
+    its own rows, and a task that is lost is simply run again.
     """
-    return docs.withColumn("ids", encoded(F.col("text"), model)).withColumn("decoded", decoded(F.col("ids"), model))
+    docs = docs.drop("ids", "decoded")
+    return docs.withColumn("_coded", coded(F.col("text"), model)).select(*docs.columns, "_coded.ids", "_coded.decoded")
