@@ -114,14 +114,17 @@ class PrefixTree:
 
 
 def block_links(stored: list[list[int]], asking: list[list[int]] | None, percent: int) -> list[tuple[int, int]]:
-    """Links that join all similar sets of a block: among ``stored``, or between ``asking`` and ``stored``."""
+    """Links that join all similar sets of a block: among ``stored``, or between ``asking`` and ``stored``.
+
+    Sets are named by their place in ``stored`` followed by ``asking``.
+    """
     tree, links = PrefixTree(percent), []
     for i, own in enumerate(stored):
         if asking is None:
             links += [(i, j) for j in tree.link(i, own)]
         tree.add(i, own)
-    for i, own in enumerate(asking or []):
-        links += [(i, j) for j in tree.link(len(stored) + i, own)]
+    for i, own in enumerate(asking or [], len(stored)):
+        links += [(i, j) for j in tree.link(i, own)]
     return links
 
 
