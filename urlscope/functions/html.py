@@ -24,12 +24,12 @@ PAGE_COUNT_NAMES = ["line_count", "largest_line", "n_images", "n_css", "n_js", "
 PAGE_FLAG_NAMES = ["title", "has_title", "has_favicon", "robots", "is_responsive", "has_description",
                    "has_external_form", "has_submit", "has_hidden", "has_password", "has_social", "has_copyright"]
 
-_ATTR_VALUE = r"""\s*=\s*("[^"]*"|'[^']*'|[^\s>"']*)"""
+_ATTR_VALUE = r"""\s*=\s*("[^"]*"|'[^']*'|["'][^>]*|[^\s>"']*)"""
 
 
 def tag_pattern(name: str) -> str:
-    """Regular expression of one ``name`` tag (on lower-cased text)."""
-    return rf"<{name}(?=[\s/>])[^>]*>"
+    """Regular expression of one ``name`` tag (on lower-cased text); a quoted value may hold ``>``."""
+    return rf'''<{name}(?=[\s/>])(?:[^>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+>'''
 
 
 def tags(lower_html: Column, name: str) -> Column:
@@ -41,7 +41,7 @@ def attr_value(tag: Column, attr: str) -> Column:
     """Value of ``attr`` inside one tag text, quotes removed; NULL when absent."""
     pattern = rf"(?<![\w-]){attr}{_ATTR_VALUE}"
     raw = F.regexp_extract(tag, pattern, 1)
-    unquoted = F.regexp_replace(raw, r"""^(["'])(.*)\1$""", "$2")
+    unquoted = F.regexp_replace(F.regexp_replace(raw, r"""(?s)^(["'])(.*)\1$""", "$2"), r"""^["']""", "")
     return F.when(tag.rlike(pattern), unquoted)
 
 

@@ -22,9 +22,9 @@ from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urlscope.session import spread
-
 SEED = 1947
+#: Partitions in which trees are grown. Another number gives other, equally good forests; raise it for large inputs.
+TREE_PARTITIONS = 16
 
 
 @dataclass
@@ -101,9 +101,11 @@ def tune(train: DataFrame, inputs: list[str], family: Family, fold_col: str = "f
     released afterwards.
     """
     label = family.estimator.getLabelCol()
-    assembled = assembler(inputs).transform(train).select("features", label, fold_col)
     if family.cpu_bound:
-        assembled = spread(assembled)
+        # Trees sample rows by partition and position, so both come from the rows' values alone.
+        own = [*dict.fromkeys([*inputs, label, fold_col])]
+        train = train.select(*own).repartition(TREE_PARTITIONS, *own).sortWithinPartitions(*own)
+    assembled = assembler(inputs).transform(train).select("features", label, fold_col)
     assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         maps = _param_maps(family)

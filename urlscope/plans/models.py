@@ -9,7 +9,6 @@ failed page fetch); repeats count as often as they occur. Rows are split
 
 from __future__ import annotations
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -209,6 +208,8 @@ def train_and_compare(spark: SparkSession, records: DataFrame, out_dir: str) ->
         board = spark.read.parquet(f"{out_dir}/leaderboard")
         winner = board.where(F.col("rank") == 1).select("model").first()["model"]
         training.save(models[winner], f"{out_dir}/model")
+        # Written last: a model without it was not saved to the end.
+        board.where(F.col("rank") == 1).write.mode("overwrite").parquet(f"{out_dir}/model_saved")
         return board
     finally:
         rows.unpersist()
@@ -223,14 +224,13 @@ def saved_model_path(spark: SparkSession, base_dir: str) -> str:
     """The winner saved by the training job for this input, training it first if absent."""
     out = job_dir(spark, base_dir)
     path = f"{out}/model"
-    if not (_exists(spark, f"{path}/metadata") and _exists(spark, f"{out}/test_scores/_SUCCESS")):
+    if not (_exists(spark, f"{out}/model_saved/_SUCCESS")):
         train_and_compare(spark, url_records(spark, base_dir), out)
     return path
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.replace("file://", "").replace("file:", ""))
+    """Whether the cluster's file system has ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

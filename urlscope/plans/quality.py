@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from urlscope import schema as S
 from urlscope.functions.text import clean_tld
+from urlscope.session import input_tag, work_path
 from urlscope.sources.tables import read_table, url_records
 
 
@@ -60,8 +61,10 @@ def range_violations_of(df: DataFrame) -> DataFrame:
 
 
 def range_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every out-of-range cell of the records, one row per capture and column."""
-    return range_violations_of(url_records(spark, base_dir))
+    """Write every out-of-range cell of the records to a quarantine table and return it, one row per capture and column."""
+    target = work_path(spark, "range_violations", input_tag(base_dir))
+    range_violations_of(url_records(spark, base_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def _range_sql() -> str:

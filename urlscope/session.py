@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 import tempfile
@@ -34,7 +35,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     path = tempfile.mkdtemp(prefix="urlscope-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", path)
-    spark.conf.set(_CHECKPOINT_KEY, path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
@@ -44,6 +44,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "urlscope", *parts])
 
 
+def input_tag(base_dir: str) -> str:
+    """A short stable name for an input folder, used to name its output tables."""
+    name = base_dir.rstrip("/") if "://" in base_dir else os.path.abspath(base_dir)
+    return hashlib.sha1(name.encode()).hexdigest()[:12]
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder that no earlier run has used."""
     return work_path(spark, *parts, uuid.uuid4().hex)
@@ -66,18 +72,12 @@ def local_session(app_name: str = "urlscope", cores: int | None = None) -> Spark
     )
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Repartition ``df`` round-robin when it has fewer partitions than the cluster has cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal ``df`` out evenly into ``spark.sql.shuffle.partitions`` partitions, for CPU-heavy work per row.
 
-    Large inputs already arrive in many splits and pass through untouched; a
-    small input stored as a single block (one Parquet row group) would
-    otherwise put all CPU-heavy work (regular expressions, model fitting) on
-    one task.
+    A file stored as a single block would otherwise be one task's work. Nothing runs until ``df`` is used.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

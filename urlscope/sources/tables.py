@@ -25,13 +25,13 @@ def url_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read a headed CSV file or folder.
+    """Read a headed CSV file or folder; quoted fields may hold commas, doubled quotes and line breaks.
 
     Without a schema the types are inferred (an extra pass over the data);
     with one, no inference pass runs. A schema is applied by position, so use
     :func:`cast_by_name` when the file's column order is not known.
     """
-    reader = spark.read.option("header", "true")
+    reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
