@@ -14,11 +14,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from urlscope.llm.batches import in_small_batches
+
 UNDETERMINED = "und"
 #: N-grams in a profile, of a language or a text.
 PROFILE_SIZE = 400
 #: N-grams a task gathers before it sums them up.
-GATHERED = 2_000_000
+GATHERED = 1_000_000
 
 _GAPS = re.compile(r"[\W\d_]+")
 Profile = tuple[np.ndarray, np.ndarray]
@@ -62,7 +64,7 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, Profi
             codes, counts = summed(parts)
             yield pd.DataFrame({"lang": lang, "code": codes, "n": counts})
 
-    known = docs.select("lang", "text").where("lang is not null and text is not null")
+    known = in_small_batches(docs).select("lang", "text").where("lang is not null and text is not null")
     counts = known.mapInPandas(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "code"))
     profiles = {}

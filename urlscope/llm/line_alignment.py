@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from urlscope.llm.batches import in_small_batches
 from urlscope.llm.components import saved
 from urlscope.llm.words import BASE, INVERSE, mix, powers
 
@@ -117,7 +118,7 @@ def repeated_lines(docs: DataFrame, words: int = WORDS) -> DataFrame:
             ids = np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in passages])
             yield pd.DataFrame({"doc_id": ids, "passage": np.concatenate([*passages, np.zeros(0, np.uint64)]).view(np.int64)})
 
-    lined = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    lined = in_small_batches(docs).select("doc_id", "text").where("doc_id is not null and text is not null")
     lined = saved(lined.mapInPandas(read, "doc_id long, lines array<long>, counts array<int>"))
     begun = lined.select("doc_id", "lines", "counts").mapInPandas(begin, "doc_id long, passage long").where("passage != 0")
     first = begun.groupBy("passage").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))

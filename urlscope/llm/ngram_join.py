@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from urlscope.llm.batches import in_small_batches
 from urlscope.llm.components import connected_components, in_chunks, in_pairs, saved
 from urlscope.llm.words import ngram_hashes, word_hashes
 
@@ -151,7 +152,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                 out.append((doc_id, key, len(own), first))
             yield pd.DataFrame(out, columns=["doc_id", "key", "n", "first"]).astype({"doc_id": "Int64"})
 
-    sets = saved(docs.select("doc_id", "text").mapInPandas(begin, "doc_id long, key long, n long, first array<long>"))
+    sets = saved(in_small_batches(docs).select("doc_id", "text").mapInPandas(begin, "doc_id long, key long, n long, first array<long>"))
     keys = sets.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"))
 
     # N-grams that only one set has among its first are no help; of the others, a set may do without its commonest.

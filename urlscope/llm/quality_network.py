@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urlscope.llm.batches import in_small_batches
 from urlscope.llm.words import mix, word_hashes
 
 BUCKETS = 1 << 15
@@ -74,7 +75,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         yield pd.DataFrame(table[used], columns=WORKING).assign(bucket=used)
 
     schema = ", ".join(f"{c} double" for c in WORKING) + ", bucket long"
-    sums = docs.select("text").where("text is not null").mapInPandas(gather, schema)
+    sums = in_small_batches(docs).select("text").where("text is not null").mapInPandas(gather, schema)
     rows = sums.groupBy("bucket").agg(*[F.sum(c).alias(c) for c in WORKING]).toPandas()
     table = np.zeros((BUCKETS, DIMENSIONS))
     table[rows["bucket"].to_numpy(np.int64)] = rows[WORKING].to_numpy()

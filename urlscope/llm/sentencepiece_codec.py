@@ -24,9 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from urlscope.llm.batches import in_small_batches
+
 SPACE = "▁"
 #: Words remembered by a Python worker; when there are more, it starts afresh.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -233,5 +235,5 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     Null and empty texts give the end id alone, which decodes to an empty text. There is no shuffle: each task encodes
     its own rows, and a task that is lost is simply run again.
     """
-    docs = docs.drop("ids", "decoded")
+    docs = in_small_batches(docs).drop("ids", "decoded")
     return docs.withColumn("_coded", coded(F.col("text"), model)).select(*docs.columns, "_coded.ids", "_coded.decoded")
