@@ -43,8 +43,8 @@ def write_archive(pages: DataFrame, path: str) -> None:
 
     A null html is an empty payload, a null url leaves its header line out, other columns are ignored. Rows equal in
     page_id are records of their own; if their page_id is the smallest of a payload, all of them are responses. Rows
-    with a null page_id are responses unless another page has their payload. Only digests and ids are grouped, so a payload that a third of all pages share is no hot spot; its bytes then
-    move once, with the page that keeps them.
+    with a null page_id are responses unless another page has their payload. Only digests and ids are grouped, so a
+    payload that a third of all pages share is no hot spot.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     records = pages.select("page_id", "url", payload.alias("payload")).withColumns(
@@ -58,9 +58,12 @@ def write_archive(pages: DataFrame, path: str) -> None:
     stored = F.when(F.col("record_type") == "revisit", 0).otherwise(F.col("payload_bytes"))
     headers = headers.withColumn("header", header(F.col("record_type"), F.col("refers_to"), stored))
     headers.select("page_id", "record_type", "refers_to", "payload_digest", "payload_bytes", "header").write.parquet(f"{path}/headers")
-    keeper = F.col("page_id").eqNullSafe(F.col("first_id")) & (F.sha2("payload", 256) == F.col("digest"))
-    kept = records.select("page_id", "payload").join(first, keeper).select("digest", "payload")
-    kept.dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
+    # Joined and made distinct on the same keys, so that payload bytes are exchanged once.
+    known = lambda page_id: F.coalesce(page_id, F.lit(-(2**63)))
+    first = first.select(known("first_id").alias("_first"), "digest")
+    kept = records.select(known("page_id").alias("_page"), "payload_digest", "payload")
+    kept = kept.join(first, (F.col("_page") == F.col("_first")) & (F.col("payload_digest") == F.col("digest")))
+    kept.dropDuplicates(["_page", "payload_digest"]).select("digest", "payload").write.parquet(f"{path}/payloads")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
