@@ -19,7 +19,7 @@ def test_url_features_basic(spark):
     assert r.n_letters == sum(c.isascii() and c.isalpha() for c in u)
     assert r.n_digits == sum(c.isdigit() for c in u)
     assert (r.n_equals, r.n_qmark, r.n_ampersand, r.n_percent) == (2, 1, 1, 1)
-    assert r.n_other_special == 1  # the '#'
+    assert r.n_other_special == 2  # '%' and '#'
 
 
 def test_url_without_scheme_and_ip_host(spark):
@@ -29,8 +29,11 @@ def test_url_without_scheme_and_ip_host(spark):
     assert r.is_ip == 1 and r.tld is None and r.tld_length == 0 and r.n_subdomains == 0
 
 
-def test_ratio_rounds_half_away_from_zero(spark):
-    # 3 digits in 80 characters: 0.0375 exactly, which must round up to 0.038.
+def test_ratio_rounds_ties_to_even(spark):
+    # 26 letters in 32 characters: 0.8125 exactly, which rounds down to 0.812.
+    r = _url_row(spark, "http://" + "a" * 22 + "123")
+    assert r.url_length == 32 and r.letter_ratio == 0.812
+    # 3 digits in 80 characters: 0.0375 exactly, which rounds up to 0.038.
     u = "http://" + "a" * 70 + "123"
     r = _url_row(spark, u)
     assert r.url_length == 80 and r.digit_ratio == 0.038

@@ -86,6 +86,13 @@ class Tuned:
     scores: list[tuple[dict[str, float], float]]
 
 
+def _laid_out(train: DataFrame, family: Family) -> DataFrame:
+    """``train`` in an order that its values alone decide, for trees, which sample rows by partition and position."""
+    if not family.cpu_bound:
+        return train
+    return train.repartition(TREE_PARTITIONS, *train.columns).sortWithinPartitions(*train.columns)
+
+
 def tune(train: DataFrame, inputs: list[str], family: Family, fold_col: str = "fold", folds: int = 3,
          parallelism: int = 12) -> Tuned:
     """Cross-validate ``family`` over its grid by accuracy, then refit the best on all of ``train``.
@@ -101,10 +108,7 @@ def tune(train: DataFrame, inputs: list[str], family: Family, fold_col: str = "f
     released afterwards.
     """
     label = family.estimator.getLabelCol()
-    if family.cpu_bound:
-        # Trees sample rows by partition and position, so both come from the rows' values alone.
-        own = [*dict.fromkeys([*inputs, label, fold_col])]
-        train = train.select(*own).repartition(TREE_PARTITIONS, *own).sortWithinPartitions(*own)
+    train = _laid_out(train.select(*dict.fromkeys([*inputs, label, fold_col])), family)
     assembled = assembler(inputs).transform(train).select("features", label, fold_col)
     assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -134,6 +138,13 @@ def fit_fixed(train: DataFrame, inputs: list[str], estimator) -> PipelineModel:
     return Pipeline(stages=[assembler(inputs), estimator]).fit(train)
 
 
+def refit(train: DataFrame, inputs: list[str], family: Family, settings: dict[str, float]) -> PipelineModel:
+    """Fit ``family`` on other rows with ``settings`` (reported name to value) that an earlier search chose."""
+    chosen = {param: next(v for v in values if float(v) == settings[name]) for name, param, values in family.grid}
+    rows = _laid_out(train.select(*inputs, family.estimator.getLabelCol()), family)
+    return fit_fixed(rows, inputs, family.estimator.copy(chosen))
+
+
 def score_rows(model: PipelineModel, df: DataFrame, keep: list[str], score_kind: str | None = None) -> DataFrame:
     """``keep`` columns plus ``prediction`` (int) and ``score``.
 

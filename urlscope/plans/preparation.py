@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urlscope import schema as S
 from urlscope.functions.hashing import duckdb_key_hash
 from urlscope.functions.text import clean_tld
 from urlscope.operators import splits
+from urlscope.session import input_tag, work_path
 from urlscope.sources.tables import url_records
 
 SPLIT_KEY = "FILENAME"
@@ -65,14 +67,15 @@ def encode_categoricals(train: DataFrame, cols: list[str]) -> PipelineModel:
     """Fit an index and a one-hot vector (``<col>_index``, ``<col>_onehot``) per categorical column.
 
     Fitted on training rows only; unseen categories and NULL get the extra
-    index and an all-zero one-hot vector, so test rows never fail.
+    index and an all-zero one-hot vector, so test rows never fail. The
+    categories of a column are gathered on the driver, so it must be one with
+    few of them, such as the top-level domain.
     """
     stages = []
     for c in cols:
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_index", stringOrderType="frequencyDesc",
                                     handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_index", outputCol=f"{c}_onehot", handleInvalid="keep",
-                                    dropLast=True))
+        stages.append(OneHotEncoder(inputCol=f"{c}_index", outputCol=f"{c}_onehot", dropLast=True))
     return Pipeline(stages=stages).fit(train)
 
 
@@ -98,14 +101,19 @@ FROM c
 """
 
 
-def usable(df: DataFrame, cols: list[str] = S.MODEL_INPUTS, non_negative: bool = True) -> DataFrame:
-    """Rows whose model inputs are all present (and, by default, not negative)."""
+def is_usable(cols: list[str] = S.MODEL_INPUTS, non_negative: bool = True) -> Column:
+    """Whether a row's model inputs are all present (and, by default, not negative); never NULL."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
         if non_negative:
             cond = cond & (F.col(c) >= 0)
-    return df.where(cond)
+    return cond
+
+
+def usable(df: DataFrame, cols: list[str] = S.MODEL_INPUTS, non_negative: bool = True) -> DataFrame:
+    """Rows whose model inputs are all present (and, by default, not negative)."""
+    return df.where(is_usable(cols, non_negative))
 
 
 def feature_array(cols: list[str] = S.MODEL_INPUTS):
@@ -123,3 +131,37 @@ ASSEMBLE_MODEL_INPUTS_SQL = f"""
 SELECT FILENAME, label, [{", ".join(f"{c}::DOUBLE" for c in S.MODEL_INPUTS)}] AS features
 FROM url_records WHERE {" AND ".join(f"{c} IS NOT NULL" for c in S.MODEL_INPUTS)}
 """
+
+
+def training_rows(records: DataFrame) -> DataFrame:
+    """Usable records with split, fold and ``features``: the model inputs, then one place per known top-level domain.
+
+    The domains are those of all training rows, commonest first. The place of
+    a row's own domain is 1, the others are 0; all are 0 for a domain that no
+    training row has, and for NULL.
+    """
+    rows = splits.train_test_split(
+        records.select(SPLIT_KEY, "label", *S.MODEL_INPUTS, clean_tld("TLD").alias("tld")), SPLIT_KEY, SEED)
+    encoder = encode_categoricals(rows.where((F.col("split") == "train") & F.col("tld").isNotNull()), ["tld"])
+    places = F.concat(feature_array(), vector_to_array("tld_onehot"))
+    return encoder.transform(usable(rows)).select(SPLIT_KEY, "label", "split", "fold", places.alias("features"))
+
+
+def prepare_training_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the training and the test set, ready for a classifier, in one pass; returns both as written.
+
+    Each set is a folder of its own (``split=train``, ``split=test``).
+    """
+    target = work_path(spark, "training_data", input_tag(base_dir))
+    training_rows(url_records(spark, base_dir)).write.mode("overwrite").partitionBy("split").parquet(target)
+    return spark.read.parquet(target).select(SPLIT_KEY, "label", "split", "fold", "features")
+
+
+PREPARE_TRAINING_DATA_SQL = rf"""
+WITH k AS (SELECT list(tld ORDER BY tld_index) AS known FROM ({ENCODE_TLD_SQL}) WHERE n_train > 0)
+SELECT r.FILENAME, r.label, CASE WHEN {_H_TRAIN} % 10000 < 8000 THEN 'train' ELSE 'test' END AS split,
+       CASE WHEN {_H_TRAIN} % 10000 < 8000 THEN ({_H_FOLD} % 3)::INT END AS fold,
+       list_concat([{", ".join(f"{c}::DOUBLE" for c in S.MODEL_INPUTS)}], list_transform(k.known, lambda x:
+         CASE WHEN x = lower(regexp_replace(r.TLD, '^\s+|\s+$', '', 'g')) THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)) AS features
+FROM url_records r, k WHERE {" AND ".join(f"{c} IS NOT NULL AND {c} >= 0" for c in S.MODEL_INPUTS)}
+"""

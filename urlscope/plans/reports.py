@@ -12,7 +12,7 @@ from urlscope.plans import eda, models
 from urlscope.plans.feeds import parsed_feed, write_feed
 from urlscope.plans.maintenance import input_tag
 from urlscope.session import work_path
-from urlscope.sources.tables import url_records
+from urlscope.sources.tables import csv_records, url_records
 
 # The tables the exploratory job writes next to its health summary.
 EDA_TABLES = [
@@ -61,3 +61,17 @@ def score_feed_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     model_path = models.saved_model_path(spark, base_dir)
     out_dir = work_path(spark, "feed_scoring", input_tag(base_dir))
     return score_feed(spark, parsed_feed(spark, base_dir), model_path, out_dir)
+
+
+def run_on_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """The exploratory and the training job over a headed CSV file of labelled records; returns the records as loaded.
+
+    The file is parsed once, into ``<out_dir>/url_records.parquet``. The
+    reports go to ``<out_dir>/eda_report``, the models and their scores to
+    ``<out_dir>/training``.
+    """
+    csv_records(spark, csv_path).write.mode("overwrite").parquet(f"{out_dir}/url_records.parquet")
+    records = url_records(spark, out_dir)
+    write_eda_report(spark, out_dir, f"{out_dir}/eda_report")
+    models.train_and_compare(spark, records, f"{out_dir}/training")
+    return records

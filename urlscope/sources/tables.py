@@ -39,6 +39,17 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.csv(path)
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records of a headed CSV file, or of a folder of them, typed by column name; empty text becomes NULL.
+
+    Columns may come in any order and other columns are kept as text. No pass
+    over the data is made to infer types.
+    """
+    text = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
+    text = text.toDF(*[c.lstrip("\ufeff") for c in text.columns])
+    return cast_by_name(text.select([F.nullif(F.col(c), F.lit("")).alias(c) for c in text.columns]))
+
+
 def cast_by_name(df: DataFrame, columns: list[tuple[str, str]] = RECORD_COLUMNS) -> DataFrame:
     """Cast the known record columns to their types by name; other columns pass."""
     types = dict(columns)
