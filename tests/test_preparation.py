@@ -43,7 +43,7 @@ def test_csv_scan_round_trip(spark, sf0001, tmp_path):
     from urlscope.sources.tables import cast_by_name, csv_scan, url_records
     records = url_records(spark, sf0001)
     out = str(tmp_path / "records_csv")
-    records.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false") \
+    records.write.option("header", "true").option("escape", '"').option("ignoreLeadingWhiteSpace", "false") \
         .option("ignoreTrailingWhiteSpace", "false").csv(out)
     back = cast_by_name(csv_scan(spark, out))
     assert back.columns == records.columns
