@@ -28,7 +28,7 @@ from urlscope.llm.batches import in_small_batches
 
 SPACE = "▁"
 #: Words remembered by a Python worker; when there are more, it starts afresh.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -81,7 +81,11 @@ class Codec:
         self.automaton.make_automaton()
         #: Characters that follow one another inside a piece; anywhere else a word can be cut up before encoding.
         self.inside = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
+        #: Ids of a line end if no piece has one beside another character, so that lines can be encoded apart.
+        self.line_end = None if "\n" in "".join(self.inside) else self.piece_ids(["\n"])
         self.words = Cache(self.word)
+        self.line_starts = Cache(lambda text: self.piece_ids(self.split(text)))
+        self.texts = np.array(self.pieces, object)
         self.plain = np.full(len(self.pieces), True)
         self.plain[[*self.bytes, self.unknown_id]] = False
 
@@ -143,8 +147,14 @@ class Codec:
             return np.array([*chain.from_iterable(spelt)], np.int32).tobytes()
 
     def word(self, word: str) -> bytes:
-        """Packed ids of a word with the space before it; the same word without its last comma or full stop is used again."""
-        if len(word) > 1 and word[-1] in ",." and word[-2:] not in self.inside:
+        """Packed ids of a word with the space before it.
+
+        Words that differ only in a last comma or full stop, or in what stands in the lines after them, are encoded once.
+        """
+        if self.line_end and "\n" in word:
+            first, *others = word.split("\n")
+            return self.line_end.join([self.words[first], *map(self.line_starts.__getitem__, others)])
+        if len(word) > 1 and word[-1] in ",." and word[-2] not in ",." and word[-2:] not in self.inside:
             return self.words[word[:-1]] + self.packed[word[-1]]
         return self.piece_ids(self.split(SPACE + word))
 
@@ -189,7 +199,7 @@ class Codec:
         if ids is None:
             return None
         if self.plain[ids].all():
-            return "".join(map(self.pieces.__getitem__, ids.tolist())).removeprefix(" ")
+            return "".join(self.texts[ids].tolist()).removeprefix(" ")
         parts, data = [], bytearray()
         for i in ids.tolist():
             if i in self.bytes:
