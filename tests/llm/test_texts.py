@@ -24,7 +24,7 @@ def test_codec_matches_the_library(model):
     """Random strings of awkward parts, made up for the test."""
     own, library, draw = sentencepiece_codec.Codec(model), SentencePieceProcessor(model_proto=model), random.Random(5)
     texts = ["".join(draw.choices(PARTS, k=draw.randint(0, 30))) for _ in range(5000)]
-    for text in [*texts, " " * 77, "x" * 3000, "the " * 20_000]:
+    for text in [*texts, " " * 77, "x" * 3000, "the " * 20_000, ",." * 4000, "a.\n" * 5000]:
         ids = own.encode(text)
         assert ids.tolist() == library.encode(text, add_eos=True)
         assert own.decode(ids) == library.decode(ids.tolist())
