@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urlscope.session import shared_dir
+from urlscope.session import fresh_path, shared_dir
 
 
 def saved(rows: DataFrame) -> DataFrame:
@@ -14,6 +14,13 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def tabled(rows: DataFrame) -> DataFrame:
+    """``rows`` written as a table, whose size Spark knows before it chooses how to join it."""
+    path = fresh_path(rows.sparkSession, "tables")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows (node, component) for each node of ``links`` (a, b): the smallest node it is linked to, over any steps.
 

@@ -20,20 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urlscope.llm.batches import in_small_batches
-from urlscope.llm.components import connected_components, in_chunks, in_pairs, saved
-from urlscope.llm.words import ngram_hashes, word_hashes
+from urlscope.llm.components import connected_components, in_chunks, in_pairs, saved, tabled
+from urlscope.llm.words import distinct, ngram_hashes, word_hashes
 
 #: Sets that a task holds in a prefix tree.
 CHUNK_SETS = 500
 #: Of a set's first n-grams, this share of the whole is looked at beyond the share that may be missing in a partner.
 SPARE = 0.12
-#: N-grams by which a path is followed before its branch is judged again.
+#: N-grams by which a path is followed before its branch is first judged; later steps are longer.
 STEP = 48
 
 
 def ngram_set(text: str | None, words: int) -> np.ndarray:
     """Distinct word n-grams of a whole text as ascending hashes; a shorter text is one n-gram, one without words none."""
-    return np.unique(ngram_hashes(word_hashes(text), words).view(np.int64))
+    return distinct(ngram_hashes(word_hashes(text), words).view(np.int64))
 
 
 def set_key(ngrams: np.ndarray) -> int:
@@ -47,7 +47,7 @@ def set_key(ngrams: np.ndarray) -> int:
 class Node:
     """A stretch of n-grams that the sets below have in common."""
 
-    ngrams: list[int]
+    ngrams: np.ndarray
     children: dict[int, "Node"] = field(default_factory=dict)
     smallest: int = 1 << 62
     largest: int = 0
@@ -57,39 +57,47 @@ class Node:
 
 
 class PrefixTree:
-    """Sets that are looked up by similarity, as long as they aren't linked to the one that asks."""
+    """Sets that are looked up by similarity, as long as they aren't linked to the one that asks.
 
-    def __init__(self, percent: int):
-        self.percent, self.root, self.parent = percent, Node([]), {}
+    Their n-grams are ascending numbers below ``values``.
+    """
+
+    def __init__(self, percent: int, values: int):
+        self.percent, self.root, self.parent = percent, Node(np.zeros(0, np.int64)), {}
+        self.wanted = np.zeros(values, bool)
 
     def find(self, i: int) -> int:
         while self.parent.setdefault(i, i) != i:
             self.parent[i] = i = self.parent[self.parent[i]]
         return i
 
-    def link(self, i: int, own: list[int]) -> list[int]:
+    def link(self, i: int, own: np.ndarray) -> list[int]:
         """Sets similar to ``own``, one at least from each group of linked sets that has any; they are linked to ``i``."""
-        found, wanted, size = [], set(own), len(own)
+        found, order, size = [], own.tolist(), len(own)
         waiting = [(self.root, 0, 0)]
+        self.wanted[own] = True
         while waiting:
             node, shared, depth = waiting.pop()
             if node.joined >= 0 and self.find(node.joined) == self.find(i):
                 continue
-            for start in range(0, len(node.ngrams), STEP):
-                part = node.ngrams[start : start + STEP]
-                shared += len(wanted.intersection(part))
+            start, step = 0, STEP
+            while start < len(node.ngrams):
+                part = node.ngrams[start : start + step]
+                shared += int(np.count_nonzero(self.wanted.take(part)))
                 depth += len(part)
-                most = shared + min(size - bisect_right(own, part[-1]), node.largest - depth)
+                most = shared + min(size - bisect_right(order, int(part[-1])), node.largest - depth)
                 if (100 + self.percent) * most < self.percent * (size + node.smallest):
                     break
+                start, step = start + step, 4 * step
             else:
                 if node.member >= 0 and 100 * shared >= self.percent * (size + depth - shared):
                     self.parent[self.find(node.member)] = self.find(i)
                     found.append(node.member)
                 waiting += [(child, shared, depth) for child in node.children.values()]
+        self.wanted[own] = False
         return found
 
-    def add(self, i: int, own: list[int]) -> None:
+    def add(self, i: int, own: np.ndarray) -> None:
         """Store a set, which must differ from all that are stored."""
         node, at = self.root, 0
         while True:
@@ -101,31 +109,37 @@ class PrefixTree:
             if at == len(own):
                 node.member = i
                 return
-            child = node.children.get(own[at])
+            begin = int(own[at])
+            child = node.children.get(begin)
             if child is None:
-                node.children[own[at]] = child = Node(own[at:])
-            same, most = 0, min(len(child.ngrams), len(own) - at)
-            while same < most and child.ngrams[same] == own[at + same]:
-                same += 1
+                node.children[begin] = child = Node(own[at:])
+            most = min(len(child.ngrams), len(own) - at)
+            other = np.flatnonzero(child.ngrams[:most] != own[at : at + most])
+            same = int(other[0]) if len(other) else most
             if same < len(child.ngrams):
-                upper = Node(child.ngrams[:same], {child.ngrams[same]: child}, child.smallest, child.largest, -1, child.joined)
+                lower = {int(child.ngrams[same]): child}
+                upper = Node(child.ngrams[:same], lower, child.smallest, child.largest, -1, child.joined)
                 child.ngrams = child.ngrams[same:]
-                node.children[own[at]] = child = upper
+                node.children[begin] = child = upper
             node, at = child, at + same
 
 
-def block_links(stored: list[list[int]], asking: list[list[int]] | None, percent: int) -> list[tuple[int, int]]:
+def block_links(stored: list[np.ndarray], asking: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
     """Links that join all similar sets of a block: among ``stored``, or between ``asking`` and ``stored``.
 
-    Sets are named by their place in ``stored`` followed by ``asking``.
+    Sets are ascending arrays, named by their place in ``stored`` followed by ``asking``.
     """
-    tree, links = PrefixTree(percent), []
-    for i, own in enumerate(stored):
-        if asking is None:
+    sets = [*stored, *(asking or [])]
+    if not sets:
+        return []
+    values, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    sets = np.split(numbers, np.cumsum([len(own) for own in sets])[:-1])
+    tree, links = PrefixTree(percent, len(values)), []
+    for i, own in enumerate(sets):
+        if asking is None or i >= len(stored):
             links += [(i, j) for j in tree.link(i, own)]
-        tree.add(i, own)
-    for i, own in enumerate(asking or [], len(stored)):
-        links += [(i, j) for j in tree.link(i, own)]
+        if i < len(stored):
+            tree.add(i, own)
     return links
 
 
@@ -134,8 +148,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     Documents are linked if ``100 * shared >= percent * all`` of their distinct n-grams. A null or empty text has none
     and is linked with nothing. Rows without a doc_id are kept, but join a component only through another document with
-    the same n-grams. Repeated rows are documents with equal sets. Other columns are ignored. Equal sets are compared once, and no group of documents is gathered in
-    one task.
+    the same n-grams. Repeated rows are documents with equal sets. Other columns are ignored. Equal sets are compared
+    once, and no group of documents is gathered in one task.
     """
     missing = lambda n: (100 - percent) * n // 100
     spare = lambda n: int(SPARE * n) + 1
@@ -156,12 +170,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     keys = sets.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"))
 
     # N-grams that only one set has among its first are no help; of the others, a set may do without its commonest.
-    firsts = sets.select("key", "n", F.explode("first").alias("ngram"))
+    firsts = sets.select("key", F.explode("first").alias("ngram"))
     common = firsts.groupBy(F.col("ngram").alias("_ngram")).agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("rows"))
     common = common.where("low < high").select("_ngram", "rows")
     shared = firsts.join(common, F.col("ngram") == F.col("_ngram")).groupBy("key").agg(
-        F.max("n").alias("n"), F.sort_array(F.collect_set(F.struct("rows", "ngram"))).alias("found")
+        F.sort_array(F.collect_set(F.struct("rows", "ngram"))).alias("found")
     )
+    shared = shared.join(keys.select("key", "n"), "key")
     # A partner has at least percent / 100 of the set's n-grams, and so many of its own to spare.
     needed = F.floor(F.lit(SPARE) * F.floor(F.col("n") * percent / 100)) + 1
     rare = shared.withColumn("_left", (F.size("found") - needed + 1).cast("int")).where("_left > 0")
@@ -175,17 +190,17 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
             yield batch[[set_key(x) == key for x, key in zip(batch["ngrams"], batch["key"])]]
 
     chosen = keys.join(clusters, F.col("key") == F.col("node")).select("doc_id", "key", F.col("component").alias("cluster"))
-    members = docs.select("doc_id", "text").join(in_chunks(chosen, "cluster", "key", CHUNK_SETS), "doc_id").drop("doc_id")
+    chosen = tabled(in_chunks(chosen, "cluster", "key", CHUNK_SETS))
+    members = docs.select("doc_id", "text").join(chosen, "doc_id").drop("doc_id")
     members = members.mapInPandas(whole, "key long, cluster long, chunks int, chunk int, ngrams array<long>")
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("key").sort_values("key")
         first = (rows["chunk"] == rows["low"]).to_numpy()
         stored, asking = rows[first], rows[~first]
-        lists = [[x.tolist() for x in part["ngrams"]] for part in (stored, asking)]
         key = np.concatenate([stored["key"], asking["key"]])
         inside = rows["low"].iloc[0] == rows["high"].iloc[0]
-        links = np.array(block_links(lists[0], None if inside else lists[1], percent), np.int64).reshape(-1, 2)
+        links = np.array(block_links([*stored["ngrams"]], None if inside else [*asking["ngrams"]], percent), np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": key[links[:, 0]], "b": key[links[:, 1]]})
 
     links = in_pairs(members).groupBy("cluster", "low", "high").applyInPandas(join, "a long, b long")

@@ -56,5 +56,11 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     n = min(n, len(words))
     out = np.full(len(words) - n + 1, n, np.uint64)
     for i in range(n):
-        out = mix(out * BASE + words[i : len(words) - n + 1 + i])
-    return out
+        out = out * BASE + words[i : len(words) - n + 1 + i]
+    return mix(out)
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different values among ``hashes``, ascending."""
+    out = np.sort(hashes)
+    return out[np.concatenate([[True], out[1:] != out[:-1]])] if len(out) else out
