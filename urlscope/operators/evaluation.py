@@ -95,16 +95,20 @@ def _ranked_scores(scored: DataFrame, positive: int, model: str, label: str, sco
                   .agg(F.count_if("_pos").alias("npos"), F.count_if(~F.col("_pos")).alias("nneg")))
 
 
-def rows_below(df: DataFrame, part: str, order: str, sums: list[str], grid: float = 4096.0) -> DataFrame:
+def rows_below(df: DataFrame, part: str, order: str, sums: list[str], buckets: int = 200) -> DataFrame:
     """Add ``<c>_below``: the sum of ``c`` over rows of the same ``part`` with a smaller ``order``.
 
-    ``df`` must hold one row per (part, order). Rows are bucketed by
-    ``floor(order * grid)``; the per-bucket totals get an exclusive running
-    sum (one row per occupied bucket), which is joined back and completed by
-    a running sum inside each bucket. Both windows are partitioned, so the
-    work spreads over buckets instead of landing in one task per ``part``.
+    ``df`` must hold one row per (part, order). Rows are cut into ``buckets``
+    of about equal size at approximate quantiles of ``order``, however unevenly
+    its values lie; the cuts decide only where the work is done, so the sums are
+    exact. The per-bucket totals get an exclusive running sum (one row per
+    bucket), which is joined back and completed by a running sum inside each
+    bucket. The cuts are broadcast: one row per ``part``, which must be few.
     """
-    bucketed = df.withColumn("_bucket", F.floor(F.col(order) * F.lit(grid)).cast("long"))
+    quantiles = [i / buckets for i in range(1, buckets)]
+    cuts = df.groupBy(F.col(part).alias("_part")).agg(F.percentile_approx(order, quantiles).alias("_cuts"))
+    bucket = F.size(F.filter("_cuts", lambda cut: cut < F.col(order)))
+    bucketed = df.join(F.broadcast(cuts), F.col(part) == F.col("_part")).select(*df.columns, bucket.alias("_bucket"))
     totals = bucketed.groupBy(part, "_bucket").agg(*[F.sum(c).alias(f"_bt_{c}") for c in sums])
     wb = Window.partitionBy(part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = totals.select(part, "_bucket", *[(F.sum(f"_bt_{c}").over(wb) - F.col(f"_bt_{c}")).alias(f"_off_{c}")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from threading import BoundedSemaphore
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -86,6 +87,11 @@ class Tuned:
     scores: list[tuple[dict[str, float], float]]
 
 
+#: Models fitted at the same time, over all searches of this process. Many fits keep a copy of their training rows.
+CONCURRENT_FITS = 12
+_FIT_SLOTS = BoundedSemaphore(CONCURRENT_FITS)
+
+
 def _laid_out(train: DataFrame, family: Family) -> DataFrame:
     """``train`` in an order that its values alone decide, for trees, which sample rows by partition and position."""
     if not family.cpu_bound:
@@ -93,16 +99,15 @@ def _laid_out(train: DataFrame, family: Family) -> DataFrame:
     return train.repartition(TREE_PARTITIONS, *train.columns).sortWithinPartitions(*train.columns)
 
 
-def tune(train: DataFrame, inputs: list[str], family: Family, fold_col: str = "fold", folds: int = 3,
-         parallelism: int = 12) -> Tuned:
+def tune(train: DataFrame, inputs: list[str], family: Family, fold_col: str = "fold", folds: int = 3) -> Tuned:
     """Cross-validate ``family`` over its grid by accuracy, then refit the best on all of ``train``.
 
     ``train`` needs the ``inputs``, the label and ``fold_col`` (0 .. folds-1).
     This is k-fold cross-validation with caller-given folds, as
     ``CrossValidator(foldCol=...)`` does it - fit on the rows outside fold f,
     score accuracy on fold f, average over folds, keep the first best setting -
-    except that every (fold, setting) fit is submitted at once from its own
-    driver thread instead of one fold after another. Iterative solvers run one
+    except that the (fold, setting) fits run side by side, up to
+    ``CONCURRENT_FITS`` over all searches, instead of one fold after another. Iterative solvers run one
     small Spark job per step, so running the fits side by side keeps the
     executors busy. The assembled rows are persisted for the search and
     released afterwards.
@@ -117,15 +122,17 @@ def tune(train: DataFrame, inputs: list[str], family: Family, fold_col: str = "f
                                                       metricName="accuracy")
 
         def fold_accuracy(fold: int, params: dict) -> float:
-            fitted = family.estimator.fit(assembled.where(F.col(fold_col) != fold), params)
-            return evaluator.evaluate(fitted.transform(assembled.where(F.col(fold_col) == fold)))
+            with _FIT_SLOTS:
+                fitted = family.estimator.fit(assembled.where(F.col(fold_col) != fold), params)
+                return evaluator.evaluate(fitted.transform(assembled.where(F.col(fold_col) == fold)))
 
         jobs = [(f, i) for f in range(folds) for i in range(len(maps))]
-        with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
+        with ThreadPoolExecutor(max_workers=min(CONCURRENT_FITS, len(jobs))) as pool:
             results = dict(zip(jobs, pool.map(lambda job: fold_accuracy(job[0], maps[job[1]]), jobs)))
         means = [sum(results[(f, i)] for f in range(folds)) / folds for i in range(len(maps))]
         best = max(range(len(maps)), key=lambda i: (means[i], -i))
-        refit = family.estimator.fit(assembled, maps[best])
+        with _FIT_SLOTS:
+            refit = family.estimator.fit(assembled, maps[best])
     finally:
         assembled.unpersist()
     names = {p.name: n for n, p, _ in family.grid}

@@ -49,9 +49,8 @@ def eda_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_feed(spark: SparkSession, parsed: DataFrame, model_path: str, out_dir: str) -> DataFrame:
     """Validate a parsed feed, score its usable valid records, write predictions beside the quarantine."""
-    valid_path, _ = write_feed(parsed, out_dir)
-    scored = models.score_records(model_path, spark.read.parquet(valid_path),
-                                  ["file_name", "line_no", "FILENAME", "label"])
+    records, _ = write_feed(parsed, out_dir)
+    scored = models.score_records(model_path, records, ["file_name", "line_no", "FILENAME", "label"])
     scored.write.mode("overwrite").parquet(f"{out_dir}/predictions")
     return spark.read.parquet(f"{out_dir}/predictions")
 
