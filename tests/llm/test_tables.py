@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +94,24 @@ def test_near_duplicate_vectors(spark):
     assert odd["n_links"].sum() == 0 and odd["kept"].all()
 
 
+def test_near_duplicate_vectors_in_a_dense_topic(spark):
+    """Pairs that no third vector joins, among many vectors that all point much the same way."""
+    draw = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    rows = unit(np.sqrt(0.75) * unit(draw.normal(size=64)) + np.sqrt(0.25) * unit(draw.normal(size=(5000, 64))))
+    aside = draw.normal(size=(500, 64))
+    aside = unit(aside - (aside * rows[:500]).sum(axis=1, keepdims=True) * rows[:500])
+    rows = np.concatenate([rows, 0.91 * rows[:500] + np.sqrt(1 - 0.91**2) * aside]).astype(np.float32)
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(rows)), "embedding": list(rows)}))
+    found = embedding_dedup.near_duplicates(table).toPandas().set_index("vec_id").sort_index()
+    own = unit(rows.astype(float))
+    near = own @ own.T >= 0.9
+    np.fill_diagonal(near, False)
+    assert near.sum() >= 1000
+    assert found["n_links"].tolist() == near.sum(axis=1).tolist()
+    assert found["component_id"].to_dict() == components(range(len(rows)), np.argwhere(near).tolist())
+
+
 def shingles(text, n):
     words = (text or "").lower().split()
     return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()

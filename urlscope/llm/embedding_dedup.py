@@ -1,9 +1,8 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by comparing all pairs, block by block.
 
-Each pass hashes a vector to a string of bits, one for each of a set of random hyperplanes, and sorts all vectors by it.
-Near vectors agree in most bits, so they often lie close together; each vector is compared with a few neighbours. What
-one pass separates, another brings together. Links found by all passes are united into groups, and within a group all
-links are then counted exactly.
+Vectors are dealt into parts, and each two parts meet in one task, which multiplies them as matrices. So every link is
+found, whatever the size of the table and however dense a topic is. The work grows with the square of the number of
+distinct vectors. A task returns link counts and only as many links as are needed to join the groups.
 """
 
 from __future__ import annotations
@@ -13,12 +12,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urlscope.llm.components import connected_components, in_chunks, in_pairs, saved
+from urlscope.llm.components import connected_components, in_pairs, saved
 
-PASSES = 20
-WINDOW = 12
-#: Vectors of a group that meet the same number of others in one task.
-CHUNK_VECTORS = 2000
+#: Parts that the vectors of one length are dealt into, unless these get too small or too large.
+PARTS = 16
+#: Vectors that a part has at least, if there are so many.
+PART_VECTORS = 2000
+#: Numbers that the vectors of a part hold at most, so that two parts fit into a task's memory.
+PART_NUMBERS = 1 << 23
+#: Cosines computed at a time.
+COSINES = 1 << 22
 
 
 def unit(vectors: pd.Series) -> np.ndarray:
@@ -28,35 +31,50 @@ def unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def window_links(rows: np.ndarray, window: int, least: float) -> list[np.ndarray]:
-    """For each distance up to ``window``, the rows linked to the row so far before them.
-
-    A link is left out if two shorter ones join the same rows.
-    """
-    near = [np.zeros(len(rows), bool)]
-    for back in range(1, min(window, len(rows) - 1) + 1):
-        found = np.zeros(len(rows), bool)
-        found[back:] = np.einsum("ij,ij->i", rows[back:], rows[:-back]) >= least
-        near.append(found)
-    links = []
-    for back in range(1, len(near)):
-        known = np.zeros(len(rows), bool)
-        for step in range(1, back):
-            known[step:] |= near[step][step:] & near[back - step][:-step]
-        links.append(np.flatnonzero(near[back] & ~known))
-    return links
-
-
-def near_duplicates(vectors: DataFrame, least: float = 0.9, passes: int = PASSES, window: int = WINDOW) -> DataFrame:
+def joining_pairs(near: np.ndarray) -> np.ndarray:
+    """Pairs (row, column) that join the same rows and columns as all links in ``near``, but are few."""
+    group = np.arange(near.shape[1])
+    pairs = []
+    for i, row in enumerate(near):
+        joined = np.unique(group[row])
+        pairs += [(i, j) for j in joined]
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = joined[0]
+    return np.array(pairs, np.int64).reshape(-1, 2)
+
+
+def compare(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Rows (a, b, n) for one block: ``n`` more vectors linked to a (where b is a), or a and b in one group (n is 0)."""
+    first = (rows["chunk"] == rows["low"]).to_numpy()
+    inside = rows["low"].iloc[0] == rows["high"].iloc[0]
+    one, other = rows[first], rows if inside else rows[~first]
+    own, others = [unit(x["embedding"]) if len(x) else np.zeros((0, 1)) for x in (one, other)]
+    ids, other_ids = one["vec_id"].to_numpy(), other["vec_id"].to_numpy()
+    copies, other_copies = one["copies"].to_numpy(np.float64), other["copies"].to_numpy(np.float64)
+    found = [np.zeros((0, 3), np.int64)]
+    step = max(1, COSINES // max(1, len(others)))
+    for start in range(0, len(own) if len(others) else 0, step):
+        near = own[start : start + step] @ others.T >= least
+        if inside:
+            near[np.arange(len(near)), np.arange(start, start + len(near))] = False
+        i, j = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        near = near[np.ix_(i, j)]
+        a, b = ids[start + i], other_ids[j]
+        found.append(np.stack([a, a, (near @ other_copies[j]).astype(np.int64)], axis=1))
+        if not inside:
+            found.append(np.stack([b, b, (copies[start + i] @ near).astype(np.int64)], axis=1))
+        pairs = joining_pairs(near)
+        found.append(np.stack([a[pairs[:, 0]], b[pairs[:, 1]], np.zeros(len(pairs), np.int64)], axis=1))
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b", "n"])
+
+
+def near_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """Rows (vec_id, n_links, component_id, kept) for ``vectors`` (vec_id, embedding).
 
     Vectors are linked if their cosine is at least ``least``. ``n_links`` counts the other vectors linked directly,
     ``component_id`` is the smallest vec_id reachable, and only that vector is ``kept``. A vector that is null, empty
     or zero, or holds a null or a value that isn't finite, links with nothing, and so do vectors of different lengths.
     Equal vectors are compared once. Other columns are ignored.
-
-    No link below ``least`` is made. A pair is missed only if every pass separates it and no chain of others joins it;
-    more ``passes`` make that rarer.
     """
     all_finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = F.coalesce(all_finite & F.exists("embedding", lambda x: x != 0), F.lit(False)) & F.col("vec_id").isNotNull()
@@ -66,52 +84,18 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, passes: int = PASSES
     distinct = rows.where("same is not null").join(first.select("first", "copies"), F.col("vec_id") == F.col("first"))
     distinct = distinct.dropDuplicates(["vec_id"]).select("vec_id", "copies", F.col("embedding").cast("array<float>"))
 
-    def project(batches):
-        for batch in batches:
-            for length, part in batch.groupby(batch["embedding"].map(len)):
-                planes = np.random.default_rng(length).normal(size=(passes, length, 62))
-                own = unit(part["embedding"])
-                for i, plane in enumerate(planes):
-                    bits = (own @ plane > 0) @ (1 << np.arange(61, -1, -1))
-                    yield pd.DataFrame({"sweep": i, "length": length, "bits": bits, "vec_id": part["vec_id"], "embedding": part["embedding"]})
-
-    def compare(batches):
-        held = pd.DataFrame()
-        for batch in batches:
-            batch = pd.concat([held, batch], ignore_index=True)
-            for _, part in batch.groupby(["sweep", "length"]):
-                own = part["vec_id"].to_numpy()
-                for back, at in enumerate(window_links(unit(part["embedding"]), window, least), 1):
-                    yield pd.DataFrame({"a": own[at], "b": own[at - back]})
-            held = batch.tail(window)
-
-    kind = "sweep int, length int, bits long, vec_id long, embedding array<float>"
-    swept = distinct.select("vec_id", "embedding").mapInPandas(project, kind)
-    swept = swept.repartitionByRange("sweep", "length", "bits", "vec_id").sortWithinPartitions("sweep", "length", "bits", "vec_id")
-    groups = saved(connected_components(swept.mapInPandas(compare, "a long, b long")))
-
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        first = (rows["chunk"] == rows["low"]).to_numpy()
-        inside = rows["low"].iloc[0] == rows["high"].iloc[0]
-        one, other = rows[first], rows if inside else rows[~first]
-        if not len(one) or not len(other):
-            return pd.DataFrame({"vec_id": [], "n": []})
-        near = unit(one["embedding"]) @ unit(other["embedding"]).T >= least
-        found = [(one["vec_id"], near @ other["copies"].to_numpy())]
-        if inside:
-            np.fill_diagonal(near, True)
-            found = [(one["vec_id"], near @ other["copies"].to_numpy())]
-        else:
-            found.append((other["vec_id"], one["copies"].to_numpy() @ near))
-        return pd.concat([pd.DataFrame({"vec_id": ids, "n": n}) for ids, n in found])
-
-    grouped = in_chunks(groups, "component", "node", CHUNK_VECTORS).withColumnRenamed("node", "vec_id")
-    blocks = in_pairs(distinct.join(grouped, "vec_id"))
-    counts = blocks.groupBy("component", "low", "high").applyInPandas(count, "vec_id long, n long")
-    counts = counts.groupBy(F.col("vec_id").alias("node")).agg(F.sum("n").alias("n")).join(groups, "node")
+    distinct = distinct.withColumn("length", F.size("embedding"))
+    size = F.least(F.greatest(F.count("*") / PARTS, F.lit(PART_VECTORS)), F.greatest(PART_NUMBERS / F.col("length"), F.lit(1)))
+    parts = distinct.groupBy("length").agg(F.ceil(F.count("*") / size).cast("int").alias("chunks"))
+    # Joined by a shuffle, all vectors of one length would stay in one task.
+    dealt = distinct.join(F.broadcast(parts), "length").withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.col("chunks")).cast("int"))
+    blocks = in_pairs(dealt).groupBy("length", "low", "high")
+    links = saved(blocks.applyInPandas(lambda rows: compare(rows, least), "a long, b long, n long"))
+    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
+    counts = counts.join(connected_components(links.select("a", "b")), "node", "left")
     known = first.join(counts, F.col("first") == F.col("node"), "left").select(
         "same",
-        (F.coalesce("n", "copies") - 1).alias("n_links"),
+        (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "first").alias("component_id"),
     )
     found = ids.join(known, "same", "left")
