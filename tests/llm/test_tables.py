@@ -156,6 +156,22 @@ def test_repeated_lines_go_from_later_documents(spark):
     assert found == texts | {2: "my own line", 3: f"Some words {one[:8]}. Other words", 5: ""}
 
 
+@pytest.mark.parametrize(
+    "before, passage, after",
+    [
+        ("My own start? ", " ".join(f"Is w{i} x{i} y{i} here{'?!'[i % 2]}" for i in range(12)), " My own end!"),
+        ("我的开头。", "".join(chr(0x4E00 + 7 * i) + "。" * (i % 12 == 11) for i in range(60)), "我的结尾。"),
+        ("เริ่มต้น ", " ".join("".join(chr(0x0E01 + (i * j) % 40) for j in range(1, 20)) for i in range(1, 9)), " ตอนจบ"),
+    ],
+    ids=["questions", "ideographs", "clauses"],
+)
+def test_repeated_passages_inside_a_line(spark, before, passage, after):
+    """Passages made up for the test, in scripts with and without spaces."""
+    docs = spark.createDataFrame([(1, f"{passage}"), (2, before + passage + after)], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_alignment.remove_repeated_lines(docs).collect()}
+    assert found == {1: passage, 2: before + after.lstrip()}
+
+
 def test_archive_gives_back_every_page(spark):
     big = "<p>é</p>" * 50
     pages = [(4, "http://a/", big), (2, None, big), (9, "http://b/\r\nX: y", big), (5, "u", "small"), (6, "u", "small"), (7, "u", None), (None, "u", big)]

@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document has already, by aligning pairs of documents line by line.
 
 Long lines are cut up at the ends of sentences first, so that a passage in the middle of one is found. A passage is a
-run of such lines with at least ``words`` words in all. Each place where one can begin is hashed up to the line that
+run of such lines with at least ``words`` words in all; in scripts without spaces, characters count instead. Each place where one can begin is hashed up to the line that
 completes it. Documents that share such a hash overlap, and each is aligned with the first document that has it: the
 hashes that occur once in both are matched in order, as patience diff does, and each match grows over the equal lines
 around it. The common blocks go from the later document. Alignment is repeated on what is left, so that passages in
@@ -10,6 +10,7 @@ another order are found too.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 
@@ -27,9 +28,29 @@ from urlscope.llm.words import BASE, INVERSE, mix, powers
 WORDS = 15
 
 
+#: Marks that end a sentence if white space follows, and marks that always do.
+SPACED_ENDS, ENDS = ".!?…؟۔।॥։።", "。！？｡．។៕။།"
+CLOSING = "\"'”’»)\\]」』）"
+#: Letters of Thai, Lao, Burmese and Khmer, where a space ends a clause, not a word; and ideographs and kana.
+CLAUSED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+IDEOGRAPHS = "\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+SENTENCE_END = re.compile(f"[{SPACED_ENDS}{ENDS}{CLAUSED}](?:(?<=[{ENDS}])[{ENDS}{CLOSING}]*\\s*|[{CLOSING}]*\\s+)")
+UNSPACED = re.compile(f"[{CLAUSED}{IDEOGRAPHS}]")
+#: A word, or as many characters as a word has on average where no spaces part them.
+WORD = re.compile(f"[{IDEOGRAPHS}]{{1,2}}|[{CLAUSED}]{{1,4}}|[^\\s{CLAUSED}{IDEOGRAPHS}\u3000-\u303f\uff00-\uff0f\uff1a-\uff20]+")
+
+
+def sentences(line: str) -> list[str]:
+    """The sentences of a line, each with the marks and spaces that end it."""
+    ends = [m.end() for m in SENTENCE_END.finditer(line)]
+    if not ends or ends[-1] < len(line):
+        ends.append(len(line))
+    return [line[i:j] for i, j in zip([0, *ends], ends)]
+
+
 def cut(text: str) -> list[list[str]]:
-    """The lines of a text, each as a list of its sentences without the full stops between them."""
-    return [line.split(". ") for line in text.split("\n")]
+    """The lines of a text, each as a list of its sentences."""
+    return [sentences(line) for line in text.split("\n")]
 
 
 def without(text: str, removed: set[int]) -> str:
@@ -38,16 +59,18 @@ def without(text: str, removed: set[int]) -> str:
     for line in cut(text):
         kept = [i for i in range(len(line)) if at + i not in removed]
         if kept:
-            out.append(". ".join(line[i] for i in kept) + ("" if kept[-1] == len(line) - 1 else "."))
+            left = "".join(line[i] for i in kept)
+            out.append(left if kept[-1] == len(line) - 1 else left.rstrip())
         at += len(line)
     return "\n".join(out)
 
 
 def line_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Hash and word count of each sentence; spaces around it and its last full stop don't matter."""
-    lines = [x.strip(" .\r\t") for line in cut(text or "") for x in line]
+    lines = [x.strip(" .。｡．\r\t\u3000") for line in cut(text or "") for x in line]
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines))
-    return hashes, np.array([len(x.split()) for x in lines], np.int32)
+    split = WORD.findall if text and not text.isascii() and UNSPACED.search(text) else str.split
+    return hashes, np.array([len(split(x)) for x in lines], np.int32)
 
 
 def passage_hashes(lines: np.ndarray, words: np.ndarray, least: int) -> np.ndarray:
