@@ -47,10 +47,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of each document, with those that they don't decode to exactly marked."""
-    coded = sentencepiece_codec.encode_documents(docs, sentencepiece_codec.read_model())
+    """Token ids of each document, with those that they don't decode to exactly marked.
+
+    Files are neither read nor written in order, so each row says where it stood: sorted by ``mixed_file`` and
+    ``mixed_row``, the result has the order of the files that ``docs`` was read from.
+    """
+    place = F.col("_metadata.file_name").alias("mixed_file"), F.col("_metadata.row_index").alias("mixed_row")
+    coded = sentencepiece_codec.encode_documents(docs.select("*", *place), sentencepiece_codec.read_model())
     exact = F.col("decoded").eqNullSafe(F.coalesce("text", F.lit("")))
-    return coded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", exact.alias("exact"))
+    tokens = F.size("ids").alias("n_tokens")
+    return coded.select("mixed_file", "mixed_row", "doc_id", "lang", "source", tokens, "ids", exact.alias("exact"))
 
 
 STAGES = [
