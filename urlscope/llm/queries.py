@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urlscope.llm import (
+    centroid_clustering,
     embedding_dedup,
     fingerprints,
+    importance_sampling,
     language_profiles,
     line_alignment,
     mixing,
@@ -155,3 +157,13 @@ def drop_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents without the passages that an earlier one has already."""
     found = line_alignment.remove_repeated_lines(documents(spark, base_dir).select("doc_id", "text"))
     return found.select("doc_id", "text", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), "removed")
+
+
+def cluster_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster of every embedding of 64 numbers among 16, after three rounds of moving the centroids."""
+    return centroid_clustering.cluster(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
+
+
+def draw_like_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth of all documents, drawn by how much their words are those of the benchmark texts."""
+    return importance_sampling.draw(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
