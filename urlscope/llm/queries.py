@@ -15,6 +15,7 @@ from urlscope.llm import (
     importance_sampling,
     language_profiles,
     line_alignment,
+    log_bilinear,
     mixing,
     ngram_join,
     quality_network,
@@ -167,3 +168,12 @@ def cluster_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def draw_like_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
     """A tenth of all documents, drawn by how much their words are those of the benchmark texts."""
     return importance_sampling.draw(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+
+
+def score_language_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document, by a model learned from six of seven folds."""
+    docs = documents(spark, base_dir).select("doc_id", "text").withColumn("held_out", fold(7) == 2)
+    taught = docs.where("not held_out")
+    counts = log_bilinear.count_tokens(taught)
+    vocabulary = log_bilinear.Vocabulary.of(counts)
+    return log_bilinear.score(docs, counts, vocabulary, log_bilinear.train(taught, vocabulary))
