@@ -41,7 +41,7 @@ def test_model_predicts_held_out_texts_better_than_counts(scored):
 
 def test_tokens_outside_the_common_ones_count_as_well(spark, sf001, scored, monkeypatch):
     """With few common tokens, most counts come by the join."""
-    monkeypatch.setattr(log_bilinear, "COMMON", log_bilinear.WORDS)
+    monkeypatch.setattr(log_bilinear, "COMMON", 2 * log_bilinear.WORDS)
     found = queries.score_language_model(spark, sf001).toPandas().set_index("doc_id").loc[scored.index]
     assert (found.n_known == scored.n_known).all()
     assert np.allclose(found.base_score, scored.base_score) and np.allclose(found.score, scored.score)

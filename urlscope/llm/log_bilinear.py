@@ -77,6 +77,17 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return tabled(counts.groupBy("token", "ending").agg(F.sum("n").alias("n")))
 
 
+def common_tokens(counts: DataFrame) -> pd.DataFrame:
+    """The most frequent tokens: at most COMMON, all of those whose count reaches one of a row of levels.
+
+    Only they reach the driver, where an ordered limit would send it as many from every task.
+    """
+    level = F.floor(4 * F.log2("n"))
+    levels = counts.groupBy(level.alias("level")).count().toPandas().sort_values("level", ascending=False)
+    least = levels["level"][levels["count"].cumsum() <= COMMON].min()
+    return counts.where(level >= int(least) if least == least else F.lit(False)).toPandas()
+
+
 @dataclass
 class Vocabulary:
     """What every task knows of the tokens: the common ones, by rising digest, and totals of all."""
@@ -94,7 +105,7 @@ class Vocabulary:
 
     @classmethod
     def of(cls, counts: DataFrame) -> Vocabulary:
-        top = counts.orderBy(F.desc("n"), "token").limit(COMMON).toPandas()
+        top = common_tokens(counts).sort_values(["n", "token"], ascending=[False, True], ignore_index=True)
         totals = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("different")).toPandas()
         sizes = np.zeros((2, ENDINGS), np.int64)
         sizes[:, totals["ending"]] = totals["n"], totals["different"]
