@@ -28,8 +28,8 @@ _ATTR_VALUE = r"""\s*=\s*("[^"]*"|'[^']*'|["'][^>]*|[^\s>"']*)"""
 
 
 def tag_pattern(name: str) -> str:
-    """Regular expression of one ``name`` tag (on lower-cased text); a quoted value may hold ``>``."""
-    return rf'''<{name}(?=[\s/>])(?:[^>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+>'''
+    """Regular expression of one ``name`` tag (on lower-cased text); it ends at the next ``>``, quoted or not."""
+    return rf"<{name}(?=[\s/>])[^>]*+>"
 
 
 def tags(lower_html: Column, name: str) -> Column:

@@ -7,20 +7,24 @@ the same meaning:
 * char_continuation_rate: (longest run of letters + longest run of digits +
   longest run of other characters) / URL length. Long homogeneous runs are
   typical of readable, legitimate URLs.
-* url_char_prob: the mean, over the URL's characters, of each character's
-  frequency among all URLs of the input. Rare characters pull it down.
-* url_similarity_index: 100 x the edit-distance similarity between the URL
-  (without scheme) and its bare host; 100 for a bare host. Long paths and
-  queries that dwarf the host, typical of phishing links, score low.
-* domain_title_match: 100 x the best edit-distance similarity between the
-  domain's main label (``paypal`` in ``www.paypal.com``) and a word of the
-  page title; 0 without a title.
+* url_similarity_index: 100 x (1 - d / length of the longer host) for the
+  well-known host nearest to the URL's, d being their edit distance; 100 for a
+  well-known host itself, 0 if none is within two edits. High values below
+  100 mark look-alike hosts.
+* url_char_prob: the geometric mean of the probabilities with which each
+  character of the host follows the one before it in well-known hosts, start
+  and end included. With n(ab) and n(a) counted over those hosts and k
+  different characters (the end is one), the probability of b after a is
+  (n(ab) + 1) / (n(a) + k). Random-looking hosts score low.
+* domain_title_match: 100 x the share of the domain's main label (``paypal``
+  in ``www.paypal.com``) that words of the page title cover, overlaps included;
+  0 without a title.
 * url_title_match: 100 x the share of title words (2+ characters) that occur
   in the lower-cased URL; 0 without title words.
 
-Everything runs as JVM column expressions inside the row; the only
-cross-row input is the character frequency table, a map with one entry per
-distinct character, passed to every task as a scalar subquery.
+Everything runs as JVM column expressions. What is learned from well-known
+hosts is small: a map with one entry per pair of characters, passed to every
+task as a scalar subquery, and an index of their spellings.
 """
 
 from __future__ import annotations
@@ -42,38 +46,77 @@ def char_continuation_rate(u: Column) -> Column:
     return F.when(F.length(u) > 0, total / F.length(u))
 
 
-def similarity(a: Column, b: Column) -> Column:
-    """1 - levenshtein(a, b) / longer length; 1 for two empty strings."""
-    longest = F.greatest(F.length(a), F.length(b))
-    return F.when(longest == 0, F.lit(1.0)).otherwise(1 - F.levenshtein(a, b) / longest)
+def bare_host(host: Column) -> Column:
+    """A lower-cased host without a leading ``www.`` and without a port."""
+    return F.regexp_replace(F.lower(host), r"^www\.|:[0-9]*$", "")
 
 
-def url_similarity_index(u: Column, host: Column) -> Column:
-    """100 x edit-distance similarity between the URL without scheme and its bare host."""
-    rest = F.regexp_replace(u, r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
-    return 100 * similarity(F.lower(F.regexp_replace(rest, "/+$", "")), host)
+def spellings(host: Column, edits: int) -> Column:
+    """The host and every text that is left after deleting up to ``edits`` of its characters."""
+    found = F.array(host)
+    for _ in range(edits):
+        shorter = F.transform(found, lambda h: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(h), F.lit(1))),
+            lambda i: F.concat(F.substring(h, F.lit(1), i - 1), F.substring(h, i + 1, F.length(h)))))
+        found = F.array_distinct(F.concat(found, F.flatten(shorter)))
+    return found
 
 
-def char_counts(urls: DataFrame, col: str) -> Column:
-    """Scalar subquery: ``struct(m, t)``, the count of each character of ``col`` and their total."""
-    chars = urls.select(F.explode(F.split(F.col(col), "")).alias("c")).where(F.col("c") != "")
-    counts = chars.groupBy("c").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(F.struct(F.map_from_entries(F.collect_list(F.struct("c", "n"))).alias("m"),
-                                  F.sum("n").alias("t"))).scalar()
+def nearest_known_host(hosts: DataFrame, known: DataFrame, edits: int = 2) -> DataFrame:
+    """``(host, known_host, distance)``: the known host nearest to each distinct ``host`` within ``edits`` edits.
 
+    ``known`` has the columns ``host`` and ``rank``; the better rank wins among
+    equally near hosts. Hosts with no known one in reach are left out. Texts at
+    most ``edits`` edits apart have a spelling in common once up to ``edits``
+    characters are deleted from each, so an equality join finds all candidates
+    and only those are compared.
+    """
+    index = known.select(F.col("host").alias("known_host"), "rank", F.explode(spellings(F.col("host"), edits)).alias("_key"))
+    longest = known.agg(F.max(F.length("host"))).scalar()
+    asked = hosts.select("host").where((F.length("host") <= longest + edits) & (F.length("host") > 0)).distinct()
+    asked = asked.select("host", F.explode(spellings(F.col("host"), edits)).alias("_key"))
+    pairs = asked.join(index, "_key").withColumn("distance", F.levenshtein("host", "known_host"))
+    best = pairs.where(F.col("distance") <= edits).groupBy("host").agg(
+        F.min(F.struct("distance", "rank", "known_host")).alias("_best"))
+    return best.select("host", "_best.known_host", "_best.distance")
 
-def url_char_prob(u: Column, counts: Column) -> Column:
-    """Mean share of the URL's characters among all characters (``counts`` from :func:`char_counts`)."""
-    chars = F.filter(F.split(u, ""), lambda c: c != "")
-    total = F.aggregate(chars, F.lit(0).cast("bigint"),
-                        lambda acc, c: acc + F.coalesce(F.try_element_at(counts.getField("m"), c), F.lit(0).cast("bigint")))
-    return F.when(F.size(chars) > 0, total / F.size(chars) / counts.getField("t"))
+
+def url_similarity_index(host: Column, known_host: Column, distance: Column) -> Column:
+    """100 x edit-distance similarity of a host and the known host nearest to it; 0 without one."""
+    return F.coalesce(100 * (1 - distance / F.greatest(F.length(host), F.length(known_host))), F.lit(0.0))
+
+
+def _transitions(host: Column) -> Column:
+    """Pairs of neighbouring characters of a host, with a line break before the first and after the last."""
+    framed = F.concat(F.lit("\n"), host, F.lit("\n"))
+    return F.transform(F.sequence(F.lit(1), F.length(framed) - 1), lambda i: F.substring(framed, i, F.lit(2)))
+
+
+def char_transitions(known: DataFrame) -> Column:
+    """Scalar subquery: counts of character pairs in the column ``host``, of their first characters, and the number of characters."""
+    pairs = known.where("host is not null").select(F.explode(_transitions(F.col("host"))).alias("pair"))
+    counts = pairs.groupBy("pair").agg(F.count("*").alias("n"))
+    as_map = lambda: F.map_from_entries(F.collect_list(F.struct("key", "n")))
+    firsts = counts.groupBy(F.substring("pair", 1, 1).alias("key")).agg(F.sum("n").alias("n"))
+    firsts = firsts.agg(as_map().alias("firsts"), F.count("*").alias("k"))
+    pairs = counts.withColumnRenamed("pair", "key").agg(as_map().alias("pairs"))
+    return pairs.join(firsts, F.lit(True)).select(F.struct("pairs", "firsts", "k")).scalar()
+
+
+def url_char_prob(host: Column, learned: Column) -> Column:
+    """Geometric mean of the host's character transitions (``learned`` from :func:`char_transitions`)."""
+    n = lambda counts, key: F.coalesce(F.try_element_at(learned[counts], key), F.lit(0))
+    pairs = _transitions(host)
+    total = F.aggregate(pairs, F.lit(0.0), lambda acc, p: acc + F.log(
+        (n("pairs", p) + 1) / (n("firsts", F.substring(p, 1, 1)) + F.greatest(learned["k"], F.lit(1)))))
+    return F.exp(total / F.size(pairs))
 
 
 def domain_label(host: Column) -> Column:
-    """The main label of a host: the one before the TLD, skipping a leading www."""
+    """The main label of a host: the one before the TLD, skipping a leading www; NULL for an IP address."""
     labels = F.split(F.regexp_replace(host, r"^www\.", ""), r"\.")
-    return F.when(F.size(labels) >= 2, F.element_at(labels, -2)).otherwise(F.element_at(labels, 1))
+    label = F.when(F.size(labels) >= 2, F.element_at(labels, -2)).otherwise(F.element_at(labels, 1))
+    return F.when(~host.rlike(r"^[0-9]+(\.[0-9]+){3}$"), label)
 
 
 def title_words(title: Column) -> Column:
@@ -81,11 +124,27 @@ def title_words(title: Column) -> Column:
     return F.filter(F.split(F.lower(title), _WORD_SPLIT), lambda w: F.length(w) >= 2)
 
 
+def covered_share(text: Column, words: Column) -> Column:
+    """Share of the characters of ``text`` that lie in an occurrence of one of ``words``; occurrences may overlap.
+
+    For each place the longest word starting there is found; a sweep from left
+    to right then counts every covered character once.
+    """
+    places = F.sequence(F.lit(1), F.length(text))
+    reach = F.transform(places, lambda i: F.struct(i.alias("at"), F.coalesce(F.array_max(F.transform(
+        words, lambda w: F.when(F.substring(text, i, F.length(w)) == w, i + F.length(w)))), F.lit(0)).alias("end")))
+    start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
+
+    def sweep(acc: Column, place: Column) -> Column:
+        end = F.greatest(acc["end"], place["end"])
+        return F.struct(end.alias("end"), (acc["n"] + (place["at"] < end).cast("int")).alias("n"))
+
+    return F.when(F.length(text) > 0, F.aggregate(reach, start, sweep)["n"] / F.length(text))
+
+
 def domain_title_match(host: Column, title: Column) -> Column:
-    """100 x the best similarity between the domain main label and a title word; 0 without words."""
-    label = domain_label(host)
-    best = F.array_max(F.transform(title_words(title), lambda w: similarity(w, label)))
-    return 100 * F.coalesce(best, F.lit(0.0))
+    """100 x the share of the domain's main label that title words cover; 0 without words or label."""
+    return 100 * F.coalesce(covered_share(domain_label(host), title_words(title)), F.lit(0.0))
 
 
 def url_title_match(u: Column, title: Column) -> Column:

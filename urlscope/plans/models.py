@@ -20,7 +20,7 @@ from urlscope.operators import evaluation as ev
 from urlscope.operators import splits, training
 from urlscope.plans.maintenance import input_tag
 from urlscope.plans.preparation import SEED, SPLIT_KEY, usable
-from urlscope.session import small_frame, spread, work_path
+from urlscope.session import small_frame, work_path
 from urlscope.sources.tables import url_records
 
 INPUTS = S.MODEL_INPUTS
@@ -239,7 +239,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def score_records(model_path: str, records: DataFrame, keep: list[str]) -> DataFrame:
     """Score the usable rows of ``records`` with the saved model at ``model_path``."""
     model = training.load(model_path)
-    return training.score_rows(model, spread(usable(records)), keep, training.score_kind_of(model))
+    return training.score_rows(model, usable(records), keep, training.score_kind_of(model))
 
 
 def score_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:

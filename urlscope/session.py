@@ -72,14 +72,6 @@ def local_session(app_name: str = "urlscope", cores: int | None = None) -> Spark
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal ``df`` out evenly into ``spark.sql.shuffle.partitions`` partitions, for CPU-heavy work per row.
-
-    A file stored as a single block would otherwise be one task's work. Nothing runs until ``df`` is used.
-    """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few driver-side result rows (column statistics, settings).
 
