@@ -3,7 +3,11 @@ laws every tuned model must keep."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
@@ -53,3 +57,43 @@ def test_training_job_saves_a_reloadable_winner(spark, sf0001, tmp_path):
     first = models.score_records(f"{out}/model", records, ["FILENAME", "label"])
     second = training.score_rows(model, models.usable(records), ["FILENAME", "label"], training.score_kind_of(model))
     assert first.exceptAll(second).count() == 0 and first.count() == models.usable(records).count()
+
+
+def test_a_save_that_stops_half_way_leaves_the_former_model(spark, tmp_path):
+    rows = spark.createDataFrame([(float(i), i % 2) for i in range(20)], "x double, label int")
+    first, second = (training.fit_fixed(rows, ["x"], DecisionTreeClassifier(maxDepth=d)) for d in (0, 3))
+    store = f"{tmp_path}/store"
+    assert training.saved_folder(store) is None
+    with pytest.raises(FileNotFoundError):
+        training.load(store)
+    training.save(first, store)
+
+    class Stopping:
+        """A model whose saving fails after its first stage."""
+
+        def write(self):
+            return self
+
+        def save(self, path):
+            second.stages[0].write().save(f"{path}/stages/0")
+            raise OSError("disk full")
+
+    with pytest.raises(OSError):
+        training.save(Stopping(), store)
+    assert training.load(store).stages[-1].depth == 0
+    training.save(second, store)
+    assert training.load(store).stages[-1].depth == second.stages[-1].depth > 0
+
+
+def test_bayes_accuracies_equal_those_of_separate_fits(spark):
+    """Counts of three classes in three folds, made up for the test."""
+    draw = random.Random(2)
+    data = [(float(draw.randint(0, 9)), float(draw.randint(0, 4) + c), float(c == 1), c, draw.randint(0, 2))
+            for c in draw.choices([0, 1, 2], [5, 3, 1], k=400)]
+    rows, inputs = spark.createDataFrame(data, "a double, b double, c double, label int, fold int"), ["a", "b", "c"]
+    found = training.bayes_accuracies(rows, inputs, "label", "fold", 3, [0.5, 40.0])
+    vectors, accuracy = training.assembler(inputs).transform(rows), MulticlassClassificationEvaluator(metricName="accuracy")
+    for smoothing, mean in zip([0.5, 40.0], found):
+        fit = lambda f: NaiveBayes(smoothing=smoothing).fit(vectors.where(F.col("fold") != f))
+        single = [accuracy.evaluate(fit(f).transform(vectors.where(F.col("fold") == f))) for f in range(3)]
+        assert abs(mean - sum(single) / 3) < 1e-12

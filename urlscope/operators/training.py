@@ -9,10 +9,15 @@ search gives the same result on any cluster layout.
 
 from __future__ import annotations
 
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 from threading import BoundedSemaphore
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, NaiveBayes, RandomForestClassifier
@@ -20,12 +25,16 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urlscope.session import small_frame
+
 SEED = 1947
-#: Partitions in which trees are grown. Another number gives other, equally good forests; raise it for large inputs.
-TREE_PARTITIONS = 16
+#: Trees are grown in at least this many partitions, and in more when there are more rows than this for each. The number
+#: decides which rows a forest samples, so it follows from the rows alone and not from the cluster.
+TREE_PARTITIONS, TREE_ROWS = 16, 500_000
 
 
 @dataclass
@@ -39,6 +48,8 @@ class Family:
     # Tree growing is CPU-bound and gains from more partitions; iterative
     # solvers run one aggregation job per step and only gain latency from them.
     cpu_bound: bool = False
+    # Naive Bayes follows from sums, so all its folds are scored without a fit.
+    from_sums: bool = False
 
 
 def families(label: str = "label") -> dict[str, Family]:
@@ -59,7 +70,8 @@ def families(label: str = "label") -> dict[str, Family]:
         "decision_tree": Family("decision_tree", dt, [("max_depth", dt.maxDepth, [5, 10]),
                                                       ("min_rows_per_node", dt.minInstancesPerNode, [1, 5])],
                                 "probability", cpu_bound=True),
-        "naive_bayes": Family("naive_bayes", nb, [("smoothing", nb.smoothing, [0.5, 1.0, 2.0])], "probability"),
+        "naive_bayes": Family("naive_bayes", nb, [("smoothing", nb.smoothing, [0.5, 1.0, 2.0])], "probability",
+                              from_sums=True),
         "linear_svm": Family("linear_svm", svm, [("max_iterations", svm.maxIter, [50, 100]),
                                                  ("regularisation", svm.regParam, [0.01, 0.1])], "margin"),
     }
@@ -96,7 +108,47 @@ def _laid_out(train: DataFrame, family: Family) -> DataFrame:
     """``train`` in an order that its values alone decide, for trees, which sample rows by partition and position."""
     if not family.cpu_bound:
         return train
-    return train.repartition(TREE_PARTITIONS, *train.columns).sortWithinPartitions(*train.columns)
+    partitions = max(TREE_PARTITIONS, -(-train.count() // TREE_ROWS))
+    return train.repartition(partitions, *train.columns).sortWithinPartitions(*train.columns)
+
+
+def bayes_accuracies(train: DataFrame, inputs: list[str], label: str, fold_col: str, folds: int,
+                     smoothings: list[float]) -> list[float]:
+    """Mean fold accuracy of multinomial naive Bayes for each smoothing, from two passes over ``train``.
+
+    The first pass sums the inputs per fold and class. What a fold's model
+    learns from is the total without that fold, so every model follows from
+    these few sums; the second pass predicts each row by the models of its fold.
+    """
+    sums = train.groupBy(fold_col, label).agg(F.count("*"), *[F.sum(F.col(c).cast("double")) for c in inputs]).collect()
+    classes = sorted({r[1] for r in sums})
+    learned = np.zeros((folds, len(classes), len(inputs) + 1))
+    for fold, cls, *values in sums:
+        learned[[f for f in range(folds) if f != fold], classes.index(cls)] += values
+    n, totals = learned[..., 0], learned[..., 1:]
+    models = []
+    for smoothing in smoothings:
+        known = np.maximum((n > 0).sum(axis=1, keepdims=True), 1)
+        prior = np.where(n > 0, np.log(n + smoothing) - np.log(n.sum(axis=1, keepdims=True) + known * smoothing), -np.inf)
+        weights = np.log(totals + smoothing) - np.log(totals.sum(axis=2, keepdims=True) + len(inputs) * smoothing)
+        models.append(np.concatenate([prior[..., None], weights], axis=2))
+    flat = np.stack(models, axis=1).reshape(folds, -1).tolist()
+    by_fold = small_frame(train.sparkSession, list(enumerate(flat)), "_fold int, _models array<double>")
+    width = len(inputs) + 1
+
+    def right(i: int):
+        """Whether the best class of smoothing ``i`` is the row's own; the first of equals is the best."""
+        fit = []
+        for c in range(len(classes)):
+            at = (i * len(classes) + c) * width
+            terms = [F.col(x) * F.col("_models")[at + j] for j, x in enumerate(inputs, 1)]
+            fit.append(F.struct(reduce(add, terms, F.col("_models")[at]), F.lit(-c).alias("c")))
+        best = -F.array_max(F.array(*fit))["c"]
+        return F.avg((F.array(*map(F.lit, classes))[best] == F.col(label)).cast("int"))
+
+    scored = train.join(F.broadcast(by_fold), F.col(fold_col) == F.col("_fold"))
+    accuracies = scored.groupBy("_fold").agg(*[right(i) for i in range(len(smoothings))]).drop("_fold").collect()
+    return [sum(r[i] for r in accuracies) / folds for i in range(len(smoothings))]
 
 
 def tune(train: DataFrame, inputs: list[str], family: Family, fold_col: str = "fold", folds: int = 3) -> Tuned:
@@ -113,11 +165,16 @@ def tune(train: DataFrame, inputs: list[str], family: Family, fold_col: str = "f
     released afterwards.
     """
     label = family.estimator.getLabelCol()
+    maps = _param_maps(family)
+    if family.from_sums:
+        smoothings = [value for m in maps for value in m.values()]
+        means = bayes_accuracies(train, inputs, label, fold_col, folds, smoothings)
+        best = max(range(len(maps)), key=lambda i: (means[i], -i))
+        return _tuned(family, fit_fixed(train, inputs, family.estimator.copy(maps[best])), maps, means, best)
     train = _laid_out(train.select(*dict.fromkeys([*inputs, label, fold_col])), family)
     assembled = assembler(inputs).transform(train).select("features", label, fold_col)
     assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        maps = _param_maps(family)
         evaluator = MulticlassClassificationEvaluator(labelCol=label, predictionCol="prediction",
                                                       metricName="accuracy")
 
@@ -135,9 +192,14 @@ def tune(train: DataFrame, inputs: list[str], family: Family, fold_col: str = "f
             refit = family.estimator.fit(assembled, maps[best])
     finally:
         assembled.unpersist()
+    return _tuned(family, PipelineModel(stages=[assembler(inputs), refit]), maps, means, best)
+
+
+def _tuned(family: Family, model: PipelineModel, maps: list[dict], means: list[float], best: int) -> Tuned:
+    """The result of a search, with its settings under their reported names."""
     names = {p.name: n for n, p, _ in family.grid}
     scores = [({names[p.name]: float(v) for p, v in m.items()}, float(a)) for m, a in zip(maps, means)]
-    return Tuned(family, PipelineModel(stages=[assembler(inputs), refit]), scores[best][0], scores)
+    return Tuned(family, model, scores[best][0], scores)
 
 
 def fit_fixed(train: DataFrame, inputs: list[str], estimator) -> PipelineModel:
@@ -179,10 +241,32 @@ def feature_importances(model: PipelineModel, inputs: list[str]) -> list[tuple[s
 
 
 def save(model: PipelineModel, path: str) -> None:
-    """Write a pipeline model, replacing any model already at ``path``."""
-    model.write().overwrite().save(path)
+    """Add a model to the store at ``path``; from then on :func:`load` returns it.
+
+    The model is written to a fresh folder first. Only then is one small row
+    added that names the folder, so a save that stops half-way changes nothing
+    and readers never see a half-written model. Earlier models stay in place
+    for jobs that are reading them.
+    """
+    name = uuid.uuid4().hex
+    model.write().save(f"{path}/{name}")
+    row = small_frame(SparkSession.active(), [(time.time_ns(), name)], "saved_at bigint, folder string")
+    row.coalesce(1).write.mode("append").parquet(f"{path}/saves")
+
+
+def saved_folder(path: str) -> str | None:
+    """Folder of the latest complete save in the store at ``path``, or None."""
+    try:
+        saves = SparkSession.active().read.parquet(f"{path}/saves")
+    except AnalysisException:  # nothing has been saved there to the end
+        return None
+    latest = saves.agg(F.max(F.struct("saved_at", "folder"))["folder"]).first()[0]
+    return latest and f"{path}/{latest}"
 
 
 def load(path: str) -> PipelineModel:
-    """Read a pipeline model written by :func:`save`."""
-    return PipelineModel.load(path)
+    """The model saved last by :func:`save`."""
+    folder = saved_folder(path)
+    if folder is None:
+        raise FileNotFoundError(f"no model has been saved to {path}")
+    return PipelineModel.load(folder)

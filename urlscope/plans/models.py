@@ -208,8 +208,6 @@ def train_and_compare(spark: SparkSession, records: DataFrame, out_dir: str) ->
         board = spark.read.parquet(f"{out_dir}/leaderboard")
         winner = board.where(F.col("rank") == 1).select("model").first()["model"]
         training.save(models[winner], f"{out_dir}/model")
-        # Written last: a model without it was not saved to the end.
-        board.where(F.col("rank") == 1).write.mode("overwrite").parquet(f"{out_dir}/model_saved")
         return board
     finally:
         rows.unpersist()
@@ -224,18 +222,11 @@ def saved_model_path(spark: SparkSession, base_dir: str) -> str:
     """The winner saved by the training job for this input, training it first if absent."""
     out = job_dir(spark, base_dir)
     path = f"{out}/model"
-    if not (_exists(spark, f"{out}/model_saved/_SUCCESS")):
+    if training.saved_folder(path) is None:
         train_and_compare(spark, url_records(spark, base_dir), out)
     return path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether the cluster's file system has ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def score_records(model_path: str, records: DataFrame, keep: list[str]) -> DataFrame:
     """Score the usable rows of ``records`` with the saved model at ``model_path``."""
     model = training.load(model_path)
