@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from urlscope.schema import RECORD_COLUMNS
+from urlscope.sources.split_csv import csv_texts
+
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -43,10 +46,13 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """Records of a headed CSV file, or of a folder of them, typed by column name; empty text becomes NULL.
 
     Columns may come in any order and other columns are kept as text. No pass
-    over the data is made to infer types.
+    over the data is made to infer types, and a single large file is read by
+    many tasks, though quoted fields may hold line breaks.
     """
-    text = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
-    text = text.toDF(*[c.lstrip("\ufeff") for c in text.columns])
+    names = spark.read.option("header", "true").option("escape", '"').csv(path).columns
+    schema = ", ".join(f"`{name.lstrip(BYTE_ORDER_MARK)}` string" for name in names)
+    record = F.from_csv("value", schema, {"escape": '"', "multiLine": "true"})
+    text = csv_texts(spark, path).select(record.alias("record")).select("record.*")
     return cast_by_name(text.select([F.nullif(F.col(c), F.lit("")).alias(c) for c in text.columns]))
 
 
