@@ -1,11 +1,15 @@
-"""Approximate quantiles and distinct counts stay within their stated error."""
+"""Approximate quantiles and distinct counts stay within their stated error; exact ones equal Spark's own."""
 
 from __future__ import annotations
 
 import bisect
+import math
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from urlscope.operators import distributions, profile
 from urlscope.plans import eda
 from urlscope.sources.tables import url_records
 
@@ -43,3 +47,21 @@ def test_distinct_domains_within_five_percent(spark, request, which):
     for tld, domains in exact.items():
         k = len(domains)
         assert abs(got[tld] - k) <= (1 if k < 20 else 0.05 * k), (tld, got[tld], k)
+
+
+def test_quartiles_of_continuous_columns_equal_percentile(spark):
+    """Random values with ties and groups of 1 to 5,000 rows, made up for the test."""
+    draw = random.Random(9)
+    rows = [(g, draw.choice([draw.gauss(0, 1e6), 1.5])) for g, n in [(0, 1), (1, 2), (None, 7), (2, 5000)] for _ in range(n)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    vc = distributions.value_counts(df, ["v"], "g")
+    at = [0.0, 0.25, 0.5, 0.75, 1.0]
+    found = {r["g"]: (r["n"], r["q"]) for r in distributions.quantiles(vc, ["feature", "g"], at).collect()}
+    for g, n, q in df.groupBy("g").agg(F.count("*"), F.percentile("v", F.lit(at))).collect():
+        assert found[g][0] == n and all(math.isclose(a, b, rel_tol=1e-12) for a, b in zip(found[g][1], q))
+
+
+def test_rows_that_differ_only_in_where_nulls_are_differ(spark):
+    df = spark.createDataFrame([(1, None), (None, 1), (1, None), (None, None)], "a int, b int")
+    assert tuple(profile.dataset_summary(df).first()) == (4, 2, 5, 1)
+    assert tuple(profile.dataset_summary(df.limit(0)).first()) == (0, 2, 0, 0)

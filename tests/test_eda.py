@@ -42,3 +42,14 @@ def test_golden_profile(spark):
                                "k string, x double")
     row = profile.dataset_summary(df).collect()[0]
     assert (row.n_rows, row.n_columns, row.n_missing, row.n_duplicates) == (5, 2, 3, 2)
+
+
+def test_report_writes_the_tables_of_the_single_queries(spark, sf0001):
+    from urlscope.plans import reports
+    from urlscope.session import fresh_path
+    out = fresh_path(spark, "tests", "report")
+    summary = reports.write_eda_report(spark, sf0001, out)
+    assert summary.collect() == eda.dataset_summary(spark, sf0001).collect()
+    assert summary.collect() == reports.write_eda_report(spark, sf0001, out, key=None).collect()
+    for name in [*reports.CORRELATIONS, *reports.EDA_TABLES]:
+        assert_same(spark.read.parquet(f"{out}/{name}"), duck(sf0001, getattr(eda, name.upper() + "_SQL")))
