@@ -112,6 +112,28 @@ def test_near_duplicate_vectors_in_a_dense_topic(spark):
     assert found["component_id"].to_dict() == components(range(len(rows)), np.argwhere(near).tolist())
 
 
+@pytest.mark.parametrize("count,topic", [(3000, 0.0), (12_000, 0.0), (12_000, 0.75)])
+def test_windows_find_most_pairs(spark, monkeypatch, count, topic):
+    """Lone pairs at cosine 0.91 in tables of many windows; a third of the vectors may lie in one topic."""
+    monkeypatch.setattr(embedding_dedup, "WINDOW", 500)
+    draw = np.random.default_rng(count)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    rows = unit(draw.normal(size=(count, 64)))
+    rows[: count // 3] = unit(np.sqrt(topic) * unit(draw.normal(size=64)) + np.sqrt(1 - topic) * rows[: count // 3])
+    aside = draw.normal(size=(1000, 64))
+    aside = unit(aside - (aside * rows[:1000]).sum(axis=1, keepdims=True) * rows[:1000])
+    rows = np.concatenate([rows, 0.91 * rows[:1000] + np.sqrt(1 - 0.91**2) * aside]).astype(np.float32)
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(rows)), "embedding": list(rows)}))
+    found = embedding_dedup.near_duplicates(table).toPandas().set_index("vec_id").sort_index()["n_links"].to_numpy()
+    own = unit(rows.astype(float))
+    true = (own @ own.T >= 0.9).sum(axis=1) - 1
+    assert (found <= true).all() and found.sum() >= 0.9 * true.sum() >= 1800
+
+
+def test_near_duplicates_of_no_vectors(spark):
+    assert embedding_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
 def shingles(text, n):
     words = (text or "").lower().split()
     return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
