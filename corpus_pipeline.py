@@ -6,6 +6,8 @@ but the last return the columns of ``docs``. ``run`` applies them to the table `
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,27 @@ from urlscope.llm import language_profiles, line_alignment, mixing, ngram_join,
 from urlscope.session import fresh_path
 
 
+#: Columns that the stages work with. Others are packed up meanwhile, so that their names can't clash with a stage's own.
+WORKED_ON = ["doc_id", "text", "lang", "source", "n_chars"]
+#: Words that the encoder remembers, few enough to leave memory to the stages around it.
+CACHED_WORDS = 100_000
+
+
+def with_other_columns(stage):
+    """``stage``, carrying any further columns of its documents along unchanged."""
+
+    @wraps(stage)
+    def carry(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in WORKED_ON]
+        if not others:
+            return stage(spark, docs, base_dir)
+        packed = docs.select(*[c for c in docs.columns if c in WORKED_ON], F.struct(*others).alias("_others"))
+        return stage(spark, packed, base_dir).select(*[F.col(f"_others.{c}" if c in others else c) for c in docs.columns])
+
+    return carry
+
+
+@with_other_columns
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents whose language can't be told (no text or no letter) and fill in ``lang`` where it is missing."""
     profiles = language_profiles.learn_profiles(docs)
@@ -21,6 +44,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     return found.withColumn("lang", F.coalesce("lang", F.col("_found.lang"))).select(docs.columns)
 
 
+@with_other_columns
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Take out passages that an earlier document has, and documents of which nothing is left."""
     cut = line_alignment.remove_repeated_lines(docs)
@@ -29,13 +53,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     return cut.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+@with_other_columns
 def drop_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares at least 80 % of its five-word shingles."""
+    """Keep the first document of each group that shares at least 80 % of its five-word shingles.
+
+    Rows that share a doc_id stay or go together: they go if each of them has an earlier document in its group.
+    """
     groups = ngram_join.similar_groups(docs)
-    later = groups.where("component_id < doc_id").select("doc_id").distinct()
+    later = groups.groupBy("doc_id").agg(F.max("component_id").alias("latest")).where("latest < doc_id").select("doc_id")
     return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
 
+@with_other_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Put all documents in the order in which sources keep to their target weights, across and within the files."""
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).alias("size")
@@ -53,7 +82,7 @@ def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     ``mixed_row``, the result has the order of the files that ``docs`` was read from.
     """
     place = F.col("_metadata.file_name").alias("mixed_file"), F.col("_metadata.row_index").alias("mixed_row")
-    coded = sentencepiece_codec.encode_documents(docs.select("*", *place), sentencepiece_codec.read_model())
+    coded = sentencepiece_codec.encode_documents(docs.select("*", *place), sentencepiece_codec.read_model(), CACHED_WORDS)
     exact = F.col("decoded").eqNullSafe(F.coalesce("text", F.lit("")))
     tokens = F.size("ids").alias("n_tokens")
     return coded.select("mixed_file", "mixed_row", "doc_id", "lang", "source", tokens, "ids", exact.alias("exact"))
