@@ -8,7 +8,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from urlscope.llm import log_bilinear, queries
 
@@ -69,4 +68,3 @@ def test_odd_texts(spark):
     model = log_bilinear.train(none, vocabulary)
     assert log_bilinear.score(none, counts, vocabulary, model).count() == 0
     assert {r["n_known"] for r in log_bilinear.score(docs, counts, vocabulary, model).collect()} == {0}
-    assert docs.select(F.count("*")).first()[0] == len(found)

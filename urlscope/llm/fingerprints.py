@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from urlscope.llm.components import saved
+
 #: Hashes in a fingerprint.
 SIZE = 64
 #: Words in a shingle.
@@ -69,7 +71,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     """
     ids = docs.select("doc_id", "n_chars").dropDuplicates(["doc_id"])
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ids = ids.repartitionByRange(parts, "doc_id").withColumn("_part", F.spark_partition_id()).checkpoint()
+    ids = ids.repartitionByRange(parts, "doc_id").withColumn("_part", F.spark_partition_id())
+    ids = saved(ids)
     heads = ids.groupBy("_part").agg(F.min_by("doc_id", F.struct(F.col("doc_id").isNotNull(), "doc_id")).alias("_head"))
     first = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     heads = heads.select(

@@ -7,10 +7,10 @@ places its rank is off in the profile, or the profile's full length if it is mis
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +22,15 @@ PROFILE_SIZE = 400
 #: N-grams a task gathers before it sums them up.
 GATHERED = 1_000_000
 
-_GAPS = re.compile(r"[\W\d_]+")
+#: Letters, with the marks that belong to them, make up words; a text needs one letter at least.
+_GAPS, _LETTER = regex.compile(r"[^\p{L}\p{M}]+"), regex.compile(r"\p{L}")
 Profile = tuple[np.ndarray, np.ndarray]
 
 
 def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Codes of the letter n-grams of a whole text, ascending, with their counts; words are set off by spaces."""
     letters = _GAPS.sub(" ", (text or "").lower()).strip()
-    if not letters:
+    if not _LETTER.search(letters):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     one = np.frombuffer(f" {letters} ".encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
     two = one[:-1] << 21 | one[1:]

@@ -122,18 +122,19 @@ def common_lines(own: list[int], own_passages: list[int], other: list[int], othe
 
 
 def repeated_lines(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """Rows (doc_id, removed) for each document of ``docs`` (doc_id, text) that repeats an earlier one's passages.
+    """Rows (doc_id, text_hash, removed) for each document of ``docs`` (doc_id, text) that repeats an earlier one's passages.
 
     ``removed`` lists the numbers of the lines to delete, from 0. A document is earlier if its doc_id is smaller. It is
     aligned once with each document that is the first to have one of its passages, so the work grows with the lines,
-    not with the number of documents that share one.
+    not with the number of documents that share one. ``text_hash`` is that of the text the numbers belong to: of rows that
+    share a doc_id but not their text, one is aligned.
     """
 
     def read(batches):
         for batch in batches:
             found = [line_hashes(text) for text in batch["text"]]
             lines, counts = [x.view(np.int64) for x, _ in found], [n for _, n in found]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lines": lines, "counts": counts})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "lines": lines, "counts": counts})
 
     def begin(batches):
         for batch in batches:
@@ -141,14 +142,14 @@ def repeated_lines(docs: DataFrame, words: int = WORDS) -> DataFrame:
             ids = np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in passages])
             yield pd.DataFrame({"doc_id": ids, "passage": np.concatenate([*passages, np.zeros(0, np.uint64)]).view(np.int64)})
 
-    lined = in_small_batches(docs).select("doc_id", "text").where("doc_id is not null and text is not null")
-    lined = saved(lined.mapInPandas(read, "doc_id long, lines array<long>, counts array<int>"))
+    lined = in_small_batches(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where("doc_id is not null and text is not null")
+    lined = saved(lined.mapInPandas(read, "doc_id long, text_hash long, lines array<long>, counts array<int>"))
     begun = lined.select("doc_id", "lines", "counts").mapInPandas(begin, "doc_id long, passage long").where("passage != 0")
     first = begun.groupBy("passage").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     first = first.where("first_id < last_id").drop("last_id")
     pairs = begun.join(first, "passage").where("first_id < doc_id").select("doc_id", "first_id").distinct()
     lined = lined.join(pairs.select("doc_id").union(pairs.select("first_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
-    earlier = lined.toDF("first_id", "first_lines", "first_counts")
+    earlier = lined.drop("text_hash").toDF("first_id", "first_lines", "first_counts")
 
     @F.pandas_udf("array<int>")
     def align(own: pd.Series, counts: pd.Series, other: pd.Series, other_counts: pd.Series) -> pd.Series:
@@ -160,21 +161,24 @@ def repeated_lines(docs: DataFrame, words: int = WORDS) -> DataFrame:
         return pd.Series(found, dtype=object)
 
     aligned = pairs.join(earlier, "first_id").join(lined, "doc_id")
-    aligned = aligned.select("doc_id", align("lines", "counts", "first_lines", "first_counts").alias("removed"))
-    return aligned.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("removed")))).alias("removed"))
+    aligned = aligned.select("doc_id", "text_hash", align("lines", "counts", "first_lines", "first_counts").alias("removed"))
+    return aligned.groupBy("doc_id", "text_hash").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("removed")))).alias("removed"))
 
 
 def remove_repeated_lines(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and the numbers of the ``removed`` lines (null if none).
 
     The first document to have a passage keeps it, and all rows are kept, if with an empty text. Rows whose text or
-    doc_id is null stay as they are. Rows equal in doc_id count as one document. A column named ``removed`` is replaced.
+    doc_id is null stay as they are. Rows equal in doc_id and text are cut alike; of different texts with the same doc_id,
+    one may be cut and the others stay whole. A column named ``removed`` is replaced.
     """
 
     @F.pandas_udf("string")
     def shorten(texts: pd.Series, removed: pd.Series) -> pd.Series:
         return pd.Series([None if gone is None else without(x, {*gone}) for x, gone in zip(texts, removed)], dtype=object)
 
-    docs = docs.drop("removed").join(repeated_lines(docs, words), "doc_id", "left")
+    found = repeated_lines(docs, words).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
+    own = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    docs = docs.drop("removed").join(found, own, "left").drop("_id", "_hash")
     changed = shorten(F.when(F.col("removed").isNotNull(), F.col("text")), "removed")
     return docs.withColumn("text", F.coalesce(changed, "text"))

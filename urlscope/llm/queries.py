@@ -40,8 +40,8 @@ def text_size() -> Column:
 
 
 def fold(folds: int) -> Column:
-    """Fold of a document, from its id alone."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    """Fold of a document, from its id alone; a missing id counts as an empty one."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
 
 
 def sha256(text: Column) -> Column:
@@ -85,15 +85,15 @@ def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = documents(spark, base_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     order = fingerprints.with_next(docs.withColumn("n_chars", F.char_length("text").cast("long")))
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    before = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("to_id"), "n_chars")
-    heads = docs.join(before, "doc_id").select(
+    before = order.select("next_id", F.col("doc_id").alias("to_id"), "n_chars")
+    heads = docs.join(before, docs["doc_id"].eqNullSafe(before["next_id"])).select(
         "to_id",
         "n_chars",
         F.substring("text", F.lit(1), quarter).alias("head"),
         fingerprints.fingerprint(F.col("text")).alias("next_print"),
     )
     kept = F.substring("text", F.lit(1), (F.col("n_chars") - quarter).cast("int"))
-    pairs = docs.join(heads, docs["doc_id"] == heads["to_id"]).withColumn("edited", F.concat(kept, "head"))
+    pairs = docs.join(heads, docs["doc_id"].eqNullSafe(heads["to_id"])).withColumn("edited", F.concat(kept, "head"))
     pairs = pairs.select(
         "doc_id",
         "n_chars",

@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 from urlscope.llm.batches import in_small_batches
 
 SPACE = "▁"
-#: Words remembered by a Python worker; when there are more, it starts afresh.
+#: Words remembered by a Python worker; when there are more, it starts afresh. They take up to 250 MB; fewer cost time.
 CACHED_WORDS = 600_000
 
 
@@ -38,13 +38,13 @@ def read_model(path: str | None = None) -> bytes:
 
 
 class Cache(dict):
-    """Results of ``make`` by its argument, at most CACHED_WORDS of them."""
+    """Results of ``make`` by its argument, at most ``size`` of them."""
 
-    def __init__(self, make):
-        self.make = make
+    def __init__(self, make, size: int):
+        self.make, self.size = make, size
 
     def __missing__(self, key):
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= self.size:
             self.clear()
         value = self[key] = self.make(key)
         return value
@@ -53,7 +53,7 @@ class Cache(dict):
 class Codec:
     """Encodes texts to ids and ids to texts with one vocabulary."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, cached_words: int = CACHED_WORDS):
         vocabulary = SentencePieceProcessor(model_proto=model)
         self.end_id, self.unknown_id = vocabulary.eos_id(), vocabulary.unk_id()
         self.pieces, self.bytes, self.rank = [], {}, {}
@@ -73,7 +73,7 @@ class Codec:
         self.byte_ids = {value: i for i, value in self.bytes.items()}
         self.runs = {len(piece) for piece in self.ids if not piece.strip(SPACE)}
         self.halves: dict[str, tuple[str, str]] = {}
-        self.together = Cache(lambda pair: self.stays_apart(*pair))
+        self.together = Cache(lambda pair: self.stays_apart(*pair), cached_words)
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             if (piece.strip(SPACE) or piece == SPACE) and self.halve(piece):
@@ -83,8 +83,8 @@ class Codec:
         self.inside = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         #: Ids of a line end if no piece has one beside another character, so that lines can be encoded apart.
         self.line_end = None if "\n" in "".join(self.inside) else self.piece_ids(["\n"])
-        self.words = Cache(self.word)
-        self.line_starts = Cache(lambda text: self.piece_ids(self.split(text)))
+        self.words = Cache(self.word, cached_words)
+        self.line_starts = Cache(lambda text: self.piece_ids(self.split(text)), cached_words)
         self.texts = np.array(self.pieces, object)
         self.plain = np.full(len(self.pieces), True)
         self.plain[[*self.bytes, self.unknown_id]] = False
@@ -221,17 +221,17 @@ def utf8(data: bytearray) -> str:
 
 
 @lru_cache(maxsize=1)
-def codec(model: bytes) -> Codec:
+def codec(model: bytes, cached_words: int) -> Codec:
     """One codec for each Python worker, which keeps the words it has seen."""
-    return Codec(model)
+    return Codec(model, cached_words)
 
 
-def coded(text: Column, model: bytes) -> Column:
+def coded(text: Column, model: bytes, cached_words: int = CACHED_WORDS) -> Column:
     """Struct column of the ``ids`` of whole texts, each ended by the end id, and the text ``decoded`` from them."""
 
     @F.pandas_udf("ids array<int>, decoded string")
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own = codec(model)
+        own = codec(model, cached_words)
         for texts in batches:
             ids = [own.encode(x) for x in texts]
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(own.decode, ids), dtype=object)})
@@ -239,11 +239,11 @@ def coded(text: Column, model: bytes) -> Column:
     return code(text)
 
 
-def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
+def encode_documents(docs: DataFrame, model: bytes, cached_words: int = CACHED_WORDS) -> DataFrame:
     """``docs`` with the columns ``ids`` and ``decoded`` for ``text``; columns of those names are replaced.
 
     Null and empty texts give the end id alone, which decodes to an empty text. There is no shuffle: each task encodes
     its own rows, and a task that is lost is simply run again.
     """
     docs = in_small_batches(docs).drop("ids", "decoded")
-    return docs.withColumn("_coded", coded(F.col("text"), model)).select(*docs.columns, "_coded.ids", "_coded.decoded")
+    return docs.withColumn("_coded", coded(F.col("text"), model, cached_words)).select(*docs.columns, "_coded.ids", "_coded.decoded")
