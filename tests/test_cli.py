@@ -9,6 +9,7 @@ def test_lists_plans(capsys):
     assert main(["--list"]) == 0
     names = capsys.readouterr().out.split()
     assert "top_tlds" in names and "train_compare_models" in names and "write_eda_report" not in names
+    assert {"crawl_queue", "score_raw_urls", "retrain_and_promote"} <= set(names)
     assert set(names) == set(available())
 
 

@@ -16,9 +16,12 @@ import argparse
 import inspect
 import sys
 
-from urlscope.plans import eda, evaluation, features, feeds, maintenance, models, preparation, quality, reports
+from urlscope.plans import (
+    crawling, eda, evaluation, features, feeds, maintenance, models, preparation, promotion, quality, reports, url_model,
+)
 
-MODULES = [eda, evaluation, preparation, quality, maintenance, features, feeds, models, reports]
+MODULES = [eda, evaluation, preparation, quality, maintenance, features, feeds, models, reports, crawling, promotion,
+           url_model]
 
 
 def available() -> dict:
