@@ -17,11 +17,12 @@ import inspect
 import sys
 
 from urlscope.plans import (
-    crawling, eda, evaluation, features, feeds, maintenance, models, preparation, promotion, quality, reports, url_model,
+    crawling, eda, evaluation, experiments, features, feeds, history, maintenance, models, preparation, promotion, quality,
+    reports, url_model, verdicts,
 )
 
 MODULES = [eda, evaluation, preparation, quality, maintenance, features, feeds, models, reports, crawling, promotion,
-           url_model]
+           url_model, history, experiments, verdicts]
 
 
 def available() -> dict:
