@@ -142,8 +142,10 @@ def pr_curve(scored: DataFrame, positive: int, model: str = "model", label: str
     Flagged rows are those with ranking value >= threshold; tied scores share
     one threshold. ``recall`` is NULL when the model has no positives.
     """
-    ranked = rows_below(_ranked_scores(scored, positive, model, label, score), model, "t", ["npos", "nneg"])
-    totals = ranked.groupBy(model).agg(F.sum("npos").alias("_P"), F.sum("nneg").alias("_N"))
+    counts = _ranked_scores(scored, positive, model, label, score)
+    ranked = rows_below(counts, model, "t", ["npos", "nneg"])
+    # Totals come from the counts and not from the ranked rows, which would be ranked once more for them.
+    totals = counts.groupBy(model).agg(F.sum("npos").alias("_P"), F.sum("nneg").alias("_N"))
     flagged = (F.col("_P") + F.col("_N")) - (F.col("npos_below") + F.col("nneg_below"))
     hits = F.col("_P") - F.col("npos_below")
     return (ranked.join(totals, model)
