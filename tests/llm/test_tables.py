@@ -209,3 +209,21 @@ def test_archive_gives_back_every_page(spark):
     assert spark.read.parquet(f"{path}/payloads").count() == 3
     head, body = bytes(found[2][0]["record"]).split(b"\r\n\r\n", 1)
     assert f"Content-Length: {len(big.encode())}".encode() in head and body == big.encode() + b"\r\n\r\n"
+
+
+def test_documents_that_share_passages_are_not_gathered_in_one_cluster(spark, monkeypatch):
+    # Made-up texts: each shares a passage with the one before and another with the next, and none is similar to another.
+    passage = lambda name, words: " ".join(f"{name}w{j}" for j in range(words))
+    rows = [(i, " ".join([passage(f"p{i}", 60), passage(f"own{i}", 30), passage(f"p{i + 1}", 60)])) for i in range(60)]
+    rows += [(60, rows[0][1] + " end")]
+    largest = []
+
+    def watched(members, group, key, size):
+        largest.append(members.groupBy(group).count().agg({"count": "max"}).first()[0])
+        return in_chunks(members, group, key, size)
+
+    in_chunks = ngram_join.in_chunks
+    monkeypatch.setattr(ngram_join, "in_chunks", watched)
+    found = ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=4, percent=85).toPandas()
+    assert found.loc[found["doc_id"] != found["component_id"], ["doc_id", "component_id"]].values.tolist() == [[60, 0]]
+    assert largest == [2]

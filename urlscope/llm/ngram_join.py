@@ -1,10 +1,10 @@
 """A self-join of documents by the Jaccard similarity of their word n-grams, with prefix trees.
 
 A document is the set of its n-grams, in one global order (of their hashes). Two sets that are similar enough share some
-of their first n-grams; those, and how often each occurs, tell which sets can have a partner at all and which of them
-may belong together. Each such cluster is joined by a prefix tree: sets with the same beginning share a path, so their
-overlap with another set is counted once for all, and a branch is left as soon as the n-grams that remain can't make up
-for those that are missing.
+of their first n-grams; those tell which sets can have a partner at all. How often each n-gram of these sets occurs tells
+which of them may belong together. Each such cluster is joined by a prefix tree: sets with the same beginning share a
+path, so their overlap with another set is counted once for all, and a branch is left as soon as the n-grams that remain
+can't make up for those that are missing.
 
 The result is exact: no similar pair is missed, however common its n-grams are.
 """
@@ -143,6 +143,31 @@ def block_links(stored: list[np.ndarray], asking: list[np.ndarray] | None, perce
     return links
 
 
+def in_several_sets(ngrams: DataFrame) -> DataFrame:
+    """Those of ``ngrams`` (key, ngram) that more than one set has, with the number of ``rows`` of each n-gram.
+
+    They are exchanged once, both to count them and to find them again.
+    """
+    ngrams = ngrams.repartition("ngram")
+    counts = ngrams.groupBy("ngram").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("rows"))
+    return ngrams.join(counts.where("low < high"), "ngram")
+
+
+def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
+    """Rows (key, cluster) for those of ``sets`` (key, ngrams) that can have a partner; partners share a cluster.
+
+    A partner has ``percent`` of a set's n-grams. So a set that has fewer in common with all others together is left out,
+    and of those in common it may do without its commonest. Each n-gram that is left leads to the cluster of the first set
+    that has it. A set may be in several clusters, but clusters that overlap don't grow together, however many sets there are.
+    """
+    shared = in_several_sets(sets.select("key", F.explode("ngrams").alias("ngram")))
+    shared = shared.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("rows", "ngram", "low"))).alias("found"))
+    sizes = sets.select("key", F.size("ngrams").alias("n")).distinct()
+    left = (F.size("found") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
+    rare = shared.join(sizes, "key").withColumn("_left", left).where("_left > 0")
+    return rare.select("key", F.explode(F.array_distinct(F.slice("found", F.lit(1), F.col("_left"))["low"])).alias("cluster"))
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id) for ``docs`` (doc_id, text): the smallest doc_id reachable by links.
 
@@ -167,32 +192,21 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
             yield pd.DataFrame(out, columns=["doc_id", "key", "n", "first"]).astype({"doc_id": "Int64"})
 
     sets = saved(in_small_batches(docs).select("doc_id", "text").mapInPandas(begin, "doc_id long, key long, n long, first array<long>"))
-    keys = sets.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"))
-
-    # N-grams that only one set has among its first are no help; of the others, a set may do without its commonest.
-    firsts = sets.select("key", F.explode("first").alias("ngram"))
-    common = firsts.groupBy(F.col("ngram").alias("_ngram")).agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("rows"))
-    common = common.where("low < high").select("_ngram", "rows")
-    shared = firsts.join(common, F.col("ngram") == F.col("_ngram")).groupBy("key").agg(
-        F.sort_array(F.collect_set(F.struct("rows", "ngram"))).alias("found")
-    )
-    shared = shared.join(keys.select("key", "n"), "key")
+    times = F.count_if(F.size("first") > 0).alias("times")
+    keys = sets.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), times)
+
     # A partner has at least percent / 100 of the set's n-grams, and so many of its own to spare.
     needed = F.floor(F.lit(SPARE) * F.floor(F.col("n") * percent / 100)) + 1
-    rare = shared.withColumn("_left", (F.size("found") - needed + 1).cast("int")).where("_left > 0")
-    rare = saved(rare.select("key", F.explode(F.slice("found", F.lit(1), F.col("_left"))["ngram"]).alias("ngram")))
-    low = rare.groupBy(F.col("ngram").alias("_ngram")).agg(F.min("key").alias("low"))
-    clusters = connected_components(rare.join(low, F.col("ngram") == F.col("_ngram")).select(F.col("key").alias("a"), F.col("low").alias("b")))
+    found = in_several_sets(sets.select("key", F.explode("first").alias("ngram"))).groupBy("key").agg(F.count("*").alias("found"))
+    likely = tabled(found.join(keys, "key").where(F.col("found") >= needed * F.col("times")).select("doc_id", "key"))
 
     def whole(batches):
         for batch in batches:
             batch["ngrams"] = [ngram_set(x, words) for x in batch.pop("text")]
             yield batch[[set_key(x) == key for x, key in zip(batch["ngrams"], batch["key"])]]
 
-    chosen = keys.join(clusters, F.col("key") == F.col("node")).select("doc_id", "key", F.col("component").alias("cluster"))
-    chosen = tabled(in_chunks(chosen, "cluster", "key", CHUNK_SETS))
-    members = docs.select("doc_id", "text").join(chosen, "doc_id").drop("doc_id")
-    members = members.mapInPandas(whole, "key long, cluster long, chunks int, chunk int, ngrams array<long>")
+    likely = tabled(docs.select("doc_id", "text").join(likely, "doc_id").drop("doc_id").mapInPandas(whole, "key long, ngrams array<long>"))
+    members = likely.join(tabled(in_chunks(neighbourhoods(likely, percent), "cluster", "key", CHUNK_SETS)), "key")
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("key").sort_values("key")
