@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urlscope.llm.batches import in_small_batches
-from urlscope.llm.components import connected_components, in_chunks, in_pairs, saved, tabled
+from urlscope.llm.components import connected_components, in_chunks, in_pairs, tabled
 from urlscope.llm.words import distinct, ngram_hashes, word_hashes
 
 #: Sets that a task holds in a prefix tree.
@@ -146,9 +146,10 @@ def block_links(stored: list[np.ndarray], asking: list[np.ndarray] | None, perce
 def in_several_sets(ngrams: DataFrame) -> DataFrame:
     """Those of ``ngrams`` (key, ngram) that more than one set has, with the number of ``rows`` of each n-gram.
 
-    They are exchanged once, both to count them and to find them again.
+    If they come from a table, they are exchanged once, both to count them and to find them again.
     """
-    ngrams = ngrams.repartition("ngram")
+    # Joins leave out nulls. Doing so before the exchange keeps both of its uses alike, so that Spark runs it once.
+    ngrams = ngrams.where("key is not null and ngram is not null").repartition("ngram")
     counts = ngrams.groupBy("ngram").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("rows"))
     return ngrams.join(counts.where("low < high"), "ngram")
 
@@ -161,10 +162,11 @@ def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     that has it. A set may be in several clusters, but clusters that overlap don't grow together, however many sets there are.
     """
     shared = in_several_sets(sets.select("key", F.explode("ngrams").alias("ngram")))
-    shared = shared.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("rows", "ngram", "low"))).alias("found"))
-    sizes = sets.select("key", F.size("ngrams").alias("n")).distinct()
-    left = (F.size("found") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
-    rare = shared.join(sizes, "key").withColumn("_left", left).where("_left > 0")
+    shared = shared.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("rows", "low"))).alias("found"))
+    # A set that was given several times has each of its n-grams as many times.
+    sizes = sets.groupBy("key").agg(F.max(F.size("ngrams")).alias("n"), F.count("*").alias("times"))
+    left = F.size("found") - (F.ceil(F.col("n") * percent / 100) - 1) * F.col("times")
+    rare = shared.join(sizes, "key").withColumn("_left", left.cast("int")).where("_left > 0")
     return rare.select("key", F.explode(F.array_distinct(F.slice("found", F.lit(1), F.col("_left"))["low"])).alias("cluster"))
 
 
@@ -191,7 +193,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                 out.append((doc_id, key, len(own), first))
             yield pd.DataFrame(out, columns=["doc_id", "key", "n", "first"]).astype({"doc_id": "Int64"})
 
-    sets = saved(in_small_batches(docs).select("doc_id", "text").mapInPandas(begin, "doc_id long, key long, n long, first array<long>"))
+    sets = tabled(in_small_batches(docs).select("doc_id", "text").mapInPandas(begin, "doc_id long, key long, n long, first array<long>"))
     times = F.count_if(F.size("first") > 0).alias("times")
     keys = sets.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), times)
 
@@ -206,7 +208,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
             yield batch[[set_key(x) == key for x, key in zip(batch["ngrams"], batch["key"])]]
 
     likely = tabled(docs.select("doc_id", "text").join(likely, "doc_id").drop("doc_id").mapInPandas(whole, "key long, ngrams array<long>"))
-    members = likely.join(tabled(in_chunks(neighbourhoods(likely, percent), "cluster", "key", CHUNK_SETS)), "key")
+    near = tabled(neighbourhoods(likely, percent))
+    members = likely.join(tabled(in_chunks(near, "cluster", "key", CHUNK_SETS)), "key")
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("key").sort_values("key")
