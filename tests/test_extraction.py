@@ -158,3 +158,10 @@ def test_scores_of_submissions_and_titles(spark, sf001):
     titles = features.title_match_scores(spark, sf001)
     assert titles.count() == spark.read.parquet(f"{sf001}/page_titles.parquet").count()
     assert titles.where("domain_title_match_score = 100").count() > 0 < titles.where("domain_title_match_score between 1 and 99").count()
+
+
+def test_learned_counts_stay_out_of_the_shuffles(spark, sf0001, capsys):
+    features.url_similarity_scores(spark, sf0001).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    moved = [step for step in steps if "Exchange\nInput" in step]
+    assert moved and not any("_learned" in step for step in moved)
