@@ -97,3 +97,11 @@ def test_bayes_accuracies_equal_those_of_separate_fits(spark):
         fit = lambda f: NaiveBayes(smoothing=smoothing).fit(vectors.where(F.col("fold") != f))
         single = [accuracy.evaluate(fit(f).transform(vectors.where(F.col("fold") == f))) for f in range(3)]
         assert abs(mean - sum(single) / 3) < 1e-12
+
+
+def test_equal_rows_are_dealt_over_partitions_for_trees(spark):
+    rows = spark.range(400_000).select((F.col("id") % 400 == 0).cast("double").alias("x"), F.lit(1).alias("label"))
+    laid_out = training._laid_out(rows, training.families()["decision_tree"])
+    sizes = [r["count"] for r in laid_out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400_000 and max(sizes) < 200_000
+    assert laid_out.where("x = 1").count() == 1000

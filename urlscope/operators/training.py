@@ -35,6 +35,8 @@ SEED = 1947
 #: Trees are grown in at least this many partitions, and in more when there are more rows than this for each. The number
 #: decides which rows a forest samples, so it follows from the rows alone and not from the cluster.
 TREE_PARTITIONS, TREE_ROWS = 16, 500_000
+#: Equal rows beyond this many go on in another partition.
+EQUAL_ROWS = 20_000
 
 
 @dataclass
@@ -105,11 +107,20 @@ _FIT_SLOTS = BoundedSemaphore(CONCURRENT_FITS)
 
 
 def _laid_out(train: DataFrame, family: Family) -> DataFrame:
-    """``train`` in an order that its values alone decide, for trees, which sample rows by partition and position."""
+    """``train`` in an order that its values alone decide, for trees, which sample rows by partition and position.
+
+    Few inputs take few different values, so equal rows are counted, moved in
+    lots of at most ``EQUAL_ROWS`` and only then written out again.
+    """
     if not family.cpu_bound:
         return train
     partitions = max(TREE_PARTITIONS, -(-train.count() // TREE_ROWS))
-    return train.repartition(partitions, *train.columns).sortWithinPartitions(*train.columns)
+    last = F.floor((F.col("_n") - 1) / EQUAL_ROWS)
+    lots = train.groupBy(*train.columns).agg(F.count("*").alias("_n")).withColumn("_lot", F.explode(F.sequence(F.lit(0), last)))
+    size = F.least(F.lit(EQUAL_ROWS), F.col("_n") - F.col("_lot") * EQUAL_ROWS).cast("int")
+    # A null has no part in the hash: the first lot lies where its values alone put it.
+    placed = lots.repartition(partitions, *train.columns, F.nullif("_lot", F.lit(0))).sortWithinPartitions(*train.columns, "_lot")
+    return placed.select(*train.columns, F.explode(F.array_repeat(F.lit(0), size)).alias("_copy")).drop("_copy")
 
 
 def bayes_accuracies(train: DataFrame, inputs: list[str], label: str, fold_col: str, folds: int,
