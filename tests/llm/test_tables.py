@@ -227,3 +227,21 @@ def test_documents_that_share_passages_are_not_gathered_in_one_cluster(spark, mo
     found = ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=4, percent=85).toPandas()
     assert found.loc[found["doc_id"] != found["component_id"], ["doc_id", "component_id"]].values.tolist() == [[60, 0]]
     assert largest == [2]
+
+
+def test_similar_documents_are_joined_with_few_texts(spark, monkeypatch):
+    """Made-up words: 2 of 400 documents are alike, so hardly any other text is needed to compare them."""
+    draw = random.Random(8)
+    rows = [(i, " ".join(f"w{draw.randrange(10**6)}" for _ in range(40))) for i in range(399)]
+    docs = spark.createDataFrame([*rows, (399, rows[7][1] + " more")], "doc_id long, text string")
+    joined, perhaps_wanted = [], ngram_join.perhaps_wanted
+
+    def watched(docs, wanted):
+        found = perhaps_wanted(docs, wanted)
+        joined.extend(r["doc_id"] for r in found.select("doc_id").collect())
+        return found
+
+    monkeypatch.setattr(ngram_join, "perhaps_wanted", watched)
+    found = ngram_join.similar_groups(docs).toPandas().set_index("doc_id")["component_id"]
+    assert found[399] == 7 and found.nunique() == 399
+    assert {7, 399} <= set(joined) and len(joined) < 20

@@ -29,6 +29,8 @@ CHUNK_SETS = 500
 SPARE = 0.12
 #: N-grams by which a path is followed before its branch is first judged; later steps are longer.
 STEP = 48
+#: Bits in which wanted documents are marked, 64 to a row. They bound what is broadcast, however many documents there are.
+MARKS = 1 << 25
 
 
 def ngram_set(text: str | None, words: int) -> np.ndarray:
@@ -154,6 +156,18 @@ def in_several_sets(ngrams: DataFrame) -> DataFrame:
     return ngrams.join(counts.where("low < high"), "ngram")
 
 
+def perhaps_wanted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is in ``wanted``, and a few others, found where they lie.
+
+    A join with what is left then exchanges few texts, even if ``wanted`` is too large to be broadcast itself.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(MARKS))
+    row, bit = F.shiftright(place, 6), place.bitwiseAND(F.lit(63)).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    marks = wanted.where("doc_id is not null").groupBy(row.alias("_row")).agg(F.bit_or(mark).alias("_bits"))
+    return docs.join(F.broadcast(marks), (row == F.col("_row")) & (F.getbit("_bits", bit) == 1), "left_semi")
+
+
 def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     """Rows (key, cluster) for those of ``sets`` (key, ngrams) that can have a partner; partners share a cluster.
 
@@ -207,7 +221,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
             batch["ngrams"] = [ngram_set(x, words) for x in batch.pop("text")]
             yield batch[[set_key(x) == key for x, key in zip(batch["ngrams"], batch["key"])]]
 
-    likely = tabled(docs.select("doc_id", "text").join(likely, "doc_id").drop("doc_id").mapInPandas(whole, "key long, ngrams array<long>"))
+    texts = perhaps_wanted(docs.select("doc_id", "text"), likely).join(likely, "doc_id").drop("doc_id")
+    likely = tabled(texts.mapInPandas(whole, "key long, ngrams array<long>"))
     near = tabled(neighbourhoods(likely, percent))
     members = likely.join(tabled(in_chunks(near, "cluster", "key", CHUNK_SETS)), "key")
 
